@@ -1,0 +1,72 @@
+"""Bounded-memory summaries for approximate answers at any scale."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("value", T.StringType(), True),
+        T.StructField("count", T.LongType(), False),
+        T.StructField("is_total", T.BooleanType(), False),
+    ]
+)
+
+
+def _misra_gries(column: str, k: int):
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters: dict[str, int] = {}
+        total = 0
+        for batch in batches:
+            total += batch.num_rows
+            values = batch.column(batch.schema.get_field_index(column))
+            counts = pc.value_counts(values.drop_null()) if values.null_count < len(values) else []
+            for item in counts:
+                v = item["values"].as_py()
+                counters[v] = counters.get(v, 0) + item["counts"].as_py()
+            if len(counters) > k:
+                # Merge step of mergeable Misra-Gries summaries: subtract the
+                # (k+1)-th largest count from every counter, keep positives.
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {v: c - cut for v, c in counters.items() if c > cut}
+        values = list(counters) + [None]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(values, pa.string()),
+             pa.array(list(counters.values()) + [total], pa.int64()),
+             pa.array([False] * len(counters) + [True], pa.bool_())],
+            names=["value", "count", "is_total"],
+        )
+
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
+    """Values of ``column`` holding at least ``support`` of all rows, approximately.
+
+    One pass: every task keeps a Misra-Gries summary of ``ceil(1/error)``
+    counters, so memory per task is bounded whatever the data. Per-task
+    summaries are summed by value; each estimate undercounts by at most
+    ``error * N``. Every value with ``count >= support * N`` is reported and
+    none below ``(support - error) * N``. NULLs are not values.
+
+    The merged summaries (at most ``ceil(1/error)`` rows per task) are
+    checkpointed, so the exact row total N comes out of the same pass.
+    Returns ``value, count`` (the estimate) and ``total`` (N).
+    """
+    k = max(1, math.ceil(1.0 / error))
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInArrow(
+        _misra_gries(column, k), _SUMMARY_SCHEMA
+    )
+    merged = summaries.groupBy("value", "is_total").agg(F.sum("count").alias("count")).checkpoint()
+    total = merged.filter("is_total").agg(F.sum("count")).first()[0] or 0
+    return (
+        merged.filter(~F.col("is_total") & (F.col("count") >= (support - error) * total))
+        .select("value", "count", F.lit(total).cast("bigint").alias("total"))
+    )
