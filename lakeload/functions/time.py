@@ -8,6 +8,7 @@ an NTZ value are zone-free, and month keys format a DATE, not a timestamp.
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ def truncate_timestamp(col: str | Column, digits: int = 3) -> Column:
     """
     if digits >= 6:
         return _col(col)
-    unit = 10 ** (-digits) if digits > 0 else 1
+    # A decimal unit keeps the remainder exact (0.001 has no binary form).
+    unit = Decimal(1).scaleb(-digits)
     c = _col(col)
     return c - F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), F.extract(F.lit("SECOND"), c) % F.lit(unit)

@@ -22,7 +22,13 @@ from lakeload.functions.time import month_key, with_year_month
 from lakeload.operators import sinks
 from lakeload.operators.project import select_except
 from lakeload.sources import fs
-from lakeload.sources.catalog import define_view
+from lakeload.sources.catalog import (
+    define_view,
+    insert_into,
+    register_source,
+    register_target,
+    source_table,
+)
 from lakeload.sources.scan import scan
 
 PARTITION_SCHEMA = [T.StructField("year", T.IntegerType(), True),
@@ -89,15 +95,22 @@ def etl_partitioned(
     filename: str | None = "fhvhv_tripdata_{i}",
     mode: str = "overwrite_partitions",
     files_per_partition: int | None = None,
+    schema: T.StructType | None = trips.UNIFIED_TRIP_SCHEMA,
 ) -> list[sinks.WrittenFile] | None:
     """Unify, decode, add pickup year and month, write ``year=Y/month=M`` folders.
 
+    Rows are converted by name to ``schema`` (the unified trip schema), so
+    loads of different file subsets write the same types into the layout;
+    ``schema=None`` keeps the types the files unify to.
+
     The default ``overwrite_partitions`` replaces exactly the partitions this
     run writes, so one call must include every input that feeds them. No
     shuffle: monthly input is already clustered by month, and Spark's writer
     routes rows to folders within each task.
     """
-    df = partitioned_trips(scan(spark, source, union_by_name=True), time_col)
+    raw = scan(spark, source, schema=schema) if schema is not None else scan(
+        spark, source, union_by_name=True)
+    df = partitioned_trips(raw, time_col)
     return sinks.write(
         df, target, mode=mode, partition_by=["year", "month"], compression=compression,
         level=level, filename=filename, files_per_partition=files_per_partition,
@@ -119,6 +132,30 @@ def etl_monthly_files(
     return sinks.write_per_key(df, directory, month_key(time_col), template)
 
 
+def etl_table_to_table(
+    spark: SparkSession,
+    source_pattern: str,
+    source_name: str,
+    target_name: str,
+    target_location: str,
+    *,
+    schema: T.StructType = trips.DECLARED_TRIP_SCHEMA,
+    timestamp_digits: int = trips.DECLARED_TIMESTAMP_DIGITS,
+    target_file_bytes: int | None = 1 << 30,
+) -> None:
+    """Append all files, read through a declared source table, to a typed target.
+
+    The source table binds ``schema`` to the files without copying them; the
+    target is an unmanaged Parquet table at ``target_location`` (files already
+    there stay). Rows are decoded and inserted by position, in files rolled
+    over near ``target_file_bytes``. Running twice appends twice.
+    """
+    register_source(spark, source_name, source_pattern, schema, timestamp_digits)
+    register_target(spark, target_name, target_location, schema)
+    decoded = decode_trips(source_table(spark, source_name))
+    insert_into(decoded, target_name, target_file_bytes=target_file_bytes)
+
+
 @dataclass
 class MonthResult:
     file_name: str

@@ -9,8 +9,9 @@ Promotion rules for a column seen with different types in different files:
 * a scalar with STRING gives STRING (integers as their decimal text);
 * anything else raises, naming the column and the files involved.
 
-Names match without regard to case; the unified schema keeps columns in the
-order they are first seen over the files in path order.
+Names match without regard to case. Column order follows the files in path
+order: a column first seen in a later file is placed right after the column
+it follows there, so a column that early files lack keeps its place.
 """
 
 from __future__ import annotations
@@ -72,14 +73,20 @@ def unify_schemas(schemas: Sequence[tuple[str, T.StructType]]) -> T.StructType:
     types: dict[str, T.DataType] = {}
     seen_in: dict[str, list[tuple[str, T.DataType]]] = {}
     for label, schema in schemas:
+        previous: str | None = None
         for field in schema.fields:
             key = field.name.lower()
             seen_in.setdefault(key, []).append((label, field.dataType))
             if key not in names:
                 names[key] = field.name
                 types[key] = field.dataType
-                order.append(key)
+                at = order.index(previous) + 1 if previous is not None else len(order)
+                if previous is None and order:
+                    at = 0
+                order.insert(at, key)
+                previous = key
                 continue
+            previous = key
             common = promote(types[key], field.dataType)
             if common is None:
                 detail = "; ".join(f"{lab}: {t.simpleString()}" for lab, t in seen_in[key])
