@@ -15,6 +15,9 @@ Modes:
   replaced; all other folders stay;
 * ``overwrite_files``      – files are moved in under their names, replacing
   same-name files; all other files stay;
+* ``overwrite_template``   – every file whose name matches the ``filename``
+  template (anywhere below the target) is replaced by this write's files;
+  other files stay. Rewriting one source's output this way is idempotent;
 * ``error``                – fail if the target exists.
 """
 
@@ -30,7 +33,8 @@ from pyspark.sql import functions as F
 
 from lakeload.sources import fs
 
-MODES = ("overwrite", "append", "overwrite_partitions", "overwrite_files", "error")
+MODES = ("overwrite", "append", "overwrite_partitions", "overwrite_files", "overwrite_template",
+         "error")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -125,6 +129,13 @@ def publish(
             moves.append((f.path, fs.join(dst_dir, name)))
             published.append(WrittenFile(fs.join(dst_dir, name), folder, name, f.size))
 
+    if mode == "overwrite_template":
+        if not filename:
+            raise ValueError("mode overwrite_template needs a filename template")
+        rx = _template_regex(filename)
+        fs.delete_many(spark, [e.path for e in fs.list_files(spark, target) if rx.match(e.name)])
+        mode = "append"
+        existing_cache.clear()
     if mode == "overwrite":
         if fs.exists(spark, target):
             fs.delete(spark, target)

@@ -39,11 +39,8 @@ def append_month(spark: SparkSession, file: str, target: str) -> list[sinks.Writ
     """
     stem = fs.base_name(file).rsplit(".parquet", 1)[0]
     df = partitioned_trips(scan(spark, [file], schema=trips.UNIFIED_TRIP_SCHEMA))
-    staging = fs.staging_dir(target, "append")
-    sinks._writer(df, "zstd", 6, ["year", "month"], None).parquet(staging)
-    earlier = [f.path for f in fs.list_files(spark, target) if f.name.startswith(stem + "-")]
-    fs.delete_many(spark, earlier)
-    return sinks.publish(spark, staging, target, "append", filename=stem + "-{i}")
+    return sinks.write(df, target, mode="overwrite_template", partition_by=["year", "month"],
+                       compression="zstd", level=6, filename=stem + "-{i}")
 
 
 def reconcile_partition_counts(inputs: DataFrame, output_path: str, output_schema: T.StructType,

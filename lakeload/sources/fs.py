@@ -183,3 +183,12 @@ def expand_ranges(pattern: str) -> str:
         return "{" + ",".join(str(v).zfill(width) for v in range(lo, hi + 1)) + "}"
 
     return _RANGE.sub(repl, pattern)
+
+
+def copy(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy one file byte for byte (through Hadoop, on the calling process)."""
+    jvm = _jvm(spark)
+    sfs, s = _fs(spark, src)
+    dfs, d = _fs(spark, dst)
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, s, dfs, d, False, True, _conf(spark)):
+        raise OSError(f"could not copy {src} to {dst}")
