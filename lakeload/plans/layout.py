@@ -70,11 +70,12 @@ def compact_partitions(spark: SparkSession, path: str, schema: T.StructType, tar
                        min_files: int = 2, filename: str = "part-{i}") -> DataFrame:
     """Rewrite partitions holding many small files into files near ``target_bytes``.
 
-    Sizes and row counts come from the existing files' footers, giving each
-    partition its own bytes per row. Rows of a partition are spread over
-    ``ceil(bytes / target)`` hash buckets so a large partition is rewritten
-    by many tasks; every writer rolls files at the row count matching the
-    target. Each rewritten partition is built in a hidden folder and swapped
+    A partition qualifies when it holds at least ``min_files`` files below
+    half the target. Row counts come from the existing files' footers and
+    bytes per row from a sample written with the output codec. Rows of a
+    partition are spread over ``ceil(rows / rows_per_file)`` hash buckets so
+    a large partition is rewritten by many tasks; every writer rolls files
+    at the row count matching the target. Each rewritten partition is built in a hidden folder and swapped
     in by folder rename, so readers see either the old or the new files.
     Returns ``year, month, rows, files`` per partition after compaction.
     """
@@ -89,19 +90,21 @@ def compact_partitions(spark: SparkSession, path: str, schema: T.StructType, tar
     if small:
         paths = [f.path for v in small.values() for f in v]
         rows = {r.path: r.num_rows for r in read_footers(spark, paths).collect()}
+        data = spark.read.schema(T.StructType(
+            list(schema.fields) + [T.StructField("year", T.IntegerType()),
+                                   T.StructField("month", T.IntegerType())])
+        ).option("basePath", path).parquet(*paths)
+        # Small files carry more footer than data, so their sizes overstate
+        # the bytes per row of the compacted files: measure on a sample.
+        total_rows = sum(n or 0 for n in rows.values())
+        bpr = sinks.estimate_row_bytes(data, fs.staging_dir(path, "sample"), "zstd", 6,
+                                       max(1, min(total_rows, 200_000)))
+        rows_per_file = max(1, int(target_bytes / bpr)) if bpr else None
         plan = []
-        max_bpr = 0.0
         for folder, fl in small.items():
             n = sum(rows.get(f.path) or 0 for f in fl)
-            b = sum(f.size for f in fl)
-            bpr = b / n if n else 0.0
-            max_bpr = max(max_bpr, bpr)
-            plan.append((folder, max(1, math.ceil(b / target_bytes))))
-        rows_per_file = max(1, int(target_bytes / max_bpr)) if max_bpr else None
+            plan.append((folder, max(1, math.ceil(n / rows_per_file)) if rows_per_file else 1))
         buckets = spark.createDataFrame(plan, "folder string, n_buckets int")
-        data = spark.read.schema(T.StructType(
-            list(schema.fields) + [T.StructField("year", T.IntegerType()),
-                                   T.StructField("month", T.IntegerType())])).parquet(*paths)
         data = data.withColumn("folder", F.regexp_extract(
             F.col("_metadata.file_path"), r"/((year=[^/]*)/(month=[^/]*))/[^/]*$", 1))
         data = data.join(F.broadcast(buckets), "folder")
