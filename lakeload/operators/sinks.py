@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.session import scoped_conf
 from lakeload.sources import fs
 
 MODES = ("overwrite", "append", "overwrite_partitions", "overwrite_files", "overwrite_template",
@@ -64,10 +65,12 @@ def _writer(df: DataFrame, compression: str | None, level: int | None,
 def _staged_files(spark, staging: str) -> list[WrittenFile]:
     out = []
     root = fs.qualify(spark, staging).rstrip("/")
-    for f in fs.list_files(spark, staging):
-        rel = f.path[len(root) + 1:] if f.path.startswith(root + "/") else f.name
+    for path, size in fs.list_tree(spark, staging):
+        if path.startswith("file:///") and not root.startswith("file:///"):
+            path = "file:/" + path[len("file:///"):]
+        rel = path[len(root) + 1:] if path.startswith(root + "/") else fs.base_name(path)
         folder = rel.rsplit("/", 1)[0] if "/" in rel else ""
-        out.append(WrittenFile(f.path, folder, f.name, f.size))
+        out.append(WrittenFile(path, folder, fs.base_name(path), size))
     return out
 
 
@@ -174,6 +177,26 @@ def estimate_row_bytes(df: DataFrame, staging: str, compression: str | None,
     return size / rows if rows else 0.0
 
 
+def size_rolling(df: DataFrame, path: str, target_file_bytes: int, compression: str | None,
+                 level: int | None, sample_rows: int = 100_000) -> tuple[int | None, DataFrame]:
+    """Rows per file for a byte target, and ``df`` spread over enough writers.
+
+    Bytes per row come from a sample of up to ``sample_rows`` rows written
+    with the target codec; small samples carry relatively more footer, so
+    the estimate errs towards smaller files. The row count (a cheap pass
+    over Parquet input) sets the number of writers so that each fills
+    whole files; ``coalesce`` narrows without a shuffle.
+    """
+    bpr = estimate_row_bytes(df, fs.staging_dir(path, "sample"), compression, level, sample_rows)
+    if bpr <= 0:
+        return None, df
+    rows_per_file = max(1, int(target_file_bytes / bpr))
+    writers = max(1, math.ceil(df.count() / rows_per_file))
+    if writers < df.rdd.getNumPartitions():
+        df = df.coalesce(writers)
+    return rows_per_file, df
+
+
 def write(
     df: DataFrame,
     path: str,
@@ -224,19 +247,7 @@ def write(
 
     max_records = None
     if target_file_bytes:
-        probe = fs.staging_dir(path, "sample")
-        bpr = estimate_row_bytes(df, probe, compression, level, 20_000)
-        if bpr > 0:
-            rows_per_file = max(1, int(target_file_bytes / bpr))
-            if rows_per_file > 20_000:
-                bpr = estimate_row_bytes(df, fs.staging_dir(path, "sample"), compression,
-                                         level, min(rows_per_file, 1_000_000))
-                rows_per_file = max(1, int(target_file_bytes / bpr))
-            max_records = rows_per_file
-            total = df.count()
-            writers = max(1, math.ceil(total / rows_per_file))
-            if writers < df.rdd.getNumPartitions():
-                df = df.coalesce(writers)
+        max_records, df = size_rolling(df, path, target_file_bytes, compression, level)
     if files_per_partition == 1 and partition_by:
         df = df.repartition(*[F.col(c) for c in partition_by])
 
@@ -245,12 +256,17 @@ def write(
         or mode in ("overwrite_partitions", "overwrite_files")
         or keep_on_failure
     )
-    if not staged:
-        w = _writer(df, compression, level, partition_by, max_records)
-        w.mode("append" if mode == "append" else ("errorifexists" if mode == "error" else "overwrite")).parquet(path)
-        return None
-    staging = fs.staging_dir(path)
-    _writer(df, compression, level, partition_by, max_records).parquet(staging)
+    # Input clustered by month reaches few partitions per task: keeping a
+    # handful of files open avoids sorting every task's rows by the keys.
+    writers_conf = {"spark.sql.maxConcurrentOutputFileWriters": "16"} if partition_by else {}
+    with scoped_conf(spark, writers_conf):
+        if not staged:
+            w = _writer(df, compression, level, partition_by, max_records)
+            w.mode("append" if mode == "append" else (
+                "errorifexists" if mode == "error" else "overwrite")).parquet(path)
+            return None
+        staging = fs.staging_dir(path)
+        _writer(df, compression, level, partition_by, max_records).parquet(staging)
     return publish(spark, staging, path, mode, filename)
 
 

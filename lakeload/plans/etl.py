@@ -212,7 +212,7 @@ def etl_per_file(
     *,
     template: str = "fhvhv_tripdata_{month}",
     transform=decode_trips,
-    max_concurrent: int = 4,
+    max_concurrent: int = 8,
     report_path: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -254,7 +254,7 @@ def etl_per_file_resume(
     *,
     template: str = "fhvhv_tripdata_{month}",
     transform=decode_trips,
-    max_concurrent: int = 4,
+    max_concurrent: int = 8,
 ) -> DataFrame:
     """Restart the per-file ETL: redo months whose last status is not ``ok``.
 

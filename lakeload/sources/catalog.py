@@ -11,7 +11,6 @@ location; inserts append files there by column position.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,17 +79,8 @@ def insert_into(df: DataFrame, name: str, *, target_file_bytes: int | None = Non
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()
     if location is None:
         raise ValueError(f"table {name} has no location")
-    probe = fs.staging_dir(location.data_type, "sample")
-    bpr = sinks.estimate_row_bytes(df, probe, None, None, 20_000)
-    rows_per_file = max(1, int(target_file_bytes / bpr)) if bpr else None
-    if rows_per_file and rows_per_file > 20_000:
-        bpr = sinks.estimate_row_bytes(df, fs.staging_dir(location.data_type, "sample"), None, None,
-                                       min(rows_per_file, 1_000_000))
-        rows_per_file = max(1, int(target_file_bytes / bpr))
+    rows_per_file, df = sinks.size_rolling(df, location.data_type, target_file_bytes, None, None)
     if rows_per_file:
-        writers = max(1, math.ceil(df.count() / rows_per_file))
-        if writers < df.rdd.getNumPartitions():
-            df = df.coalesce(writers)
         with scoped_conf(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
             df.write.insertInto(name)
     else:

@@ -107,6 +107,20 @@ def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
     return sorted(out, key=lambda f: f.path)
 
 
+def list_tree(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """``(path, size)`` of every non-empty data file below ``path``.
+
+    Listed by Spark's file index (a distributed listing when there are many
+    folders) rather than one call per file, for large output trees.
+    Zero-byte files and ``_``/``.`` names are not listed.
+    """
+    if not exists(spark, path):
+        return []
+    rows = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .load(path).select("path", "length").collect())  # file-level metadata
+    return sorted((r.path, int(r.length)) for r in rows)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
@@ -127,11 +141,24 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def rename_many(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 16) -> None:
-    """Apply many renames concurrently (object stores copy on rename)."""
+    """Apply many renames concurrently (object stores copy on rename).
+
+    Target folders are created once each, and one file system handle is
+    shared, to keep the calls per file to a minimum.
+    """
     if not moves:
         return
+    filesystem, _ = _fs(spark, moves[0][1])
+    path_cls = _jvm(spark).org.apache.hadoop.fs.Path
+    for folder in sorted({parent(dst) for _, dst in moves}):
+        filesystem.mkdirs(path_cls(folder))
+
+    def move(m: tuple[str, str]) -> None:
+        if not filesystem.rename(path_cls(m[0]), path_cls(m[1])):
+            raise OSError(f"could not rename {m[0]} to {m[1]}")
+
     with ThreadPoolExecutor(max_workers=min(threads, len(moves))) as pool:
-        list(pool.map(lambda m: rename(spark, *m), moves))
+        list(pool.map(move, moves))
 
 
 def delete_many(spark: SparkSession, paths: list[str], threads: int = 16) -> None:

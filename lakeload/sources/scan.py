@@ -82,13 +82,22 @@ def file_set(spark: SparkSession, pattern: str | list[str], must_match: bool = T
             continue
         result.row_counts[row.path] = row.num_rows
         by_print.setdefault(row.fingerprint, []).append(row.path)
-    for paths in sorted(by_print.values(), key=lambda ps: min(ps)):
+    for fingerprint, paths in sorted(by_print.items(), key=lambda kv: min(kv[1])):
         paths = sorted(paths)
-        schema = spark.read.parquet(paths[0]).schema
+        schema = _SCHEMAS.get(fingerprint)
+        if schema is None:
+            schema = spark.read.parquet(paths[0]).schema
+            _SCHEMAS[fingerprint] = schema
         result.groups.append(SchemaGroup(schema, paths))
     return result
 
 
+# Spark schema per footer fingerprint. The fingerprint is the full Parquet
+# schema (physical and logical types), which determines Spark's reading of it,
+# so inference runs once per distinct layout per process.
+_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def unified_schema(fset: FileSet) -> T.StructType:
     """Union-by-name schema of a file set (first-seen order over sorted paths)."""
     labelled = []
