@@ -27,7 +27,6 @@ from lakeload.sources.catalog import (
     insert_into,
     register_source,
     register_target,
-    source_table,
 )
 from lakeload.sources.scan import scan
 
@@ -150,9 +149,9 @@ def etl_table_to_table(
     there stay). Rows are decoded and inserted by position, in files rolled
     over near ``target_file_bytes``. Running twice appends twice.
     """
-    register_source(spark, source_name, source_pattern, schema, timestamp_digits)
+    source = register_source(spark, source_name, source_pattern, schema, timestamp_digits)
     register_target(spark, target_name, target_location, schema)
-    decoded = decode_trips(source_table(spark, source_name))
+    decoded = decode_trips(source)
     insert_into(decoded, target_name, target_file_bytes=target_file_bytes)
 
 
@@ -212,7 +211,7 @@ def etl_per_file(
     *,
     template: str = "fhvhv_tripdata_{month}",
     transform=decode_trips,
-    max_concurrent: int = 8,
+    max_concurrent: int = 4,
     report_path: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -254,7 +253,7 @@ def etl_per_file_resume(
     *,
     template: str = "fhvhv_tripdata_{month}",
     transform=decode_trips,
-    max_concurrent: int = 8,
+    max_concurrent: int = 4,
 ) -> DataFrame:
     """Restart the per-file ETL: redo months whose last status is not ``ok``.
 

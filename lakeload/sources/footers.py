@@ -8,6 +8,7 @@ files, not their size.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -45,9 +46,11 @@ def _footer(uri: str) -> tuple[int | None, str | None, str | None]:
     try:
         with _open(uri) as f:
             meta = pq.ParquetFile(f).metadata
-            # Parquet physical and logical types; the first line of the text
-            # form names the Python object, so it is left out.
-            fingerprint = str(meta.schema).split("\n", 1)[-1]
+            # Digest of the Parquet physical and logical types (the first
+            # line of the text form names the Python object, so it is left
+            # out); a digest keeps per-file metadata small on the driver.
+            text = str(meta.schema).split("\n", 1)[-1]
+            fingerprint = hashlib.sha1(text.encode()).hexdigest()
             return int(meta.num_rows), fingerprint, None
     except Exception as exc:  # a corrupt, empty or unreadable file
         return None, None, f"{type(exc).__name__}: {exc}"[:2000]

@@ -83,3 +83,34 @@ def test_footer_reports_with_empty_and_corrupt_files(spark, drifted):
     coverage = {r.month: (r.present, r.rows) for r in
                 inventory.month_coverage(spark, drifted, "2019-01", 3).collect()}
     assert coverage == {"2019-01": (False, None), "2019-02": (True, 4), "2019-03": (False, None)}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scans_prune_columns_and_push_filters(spark, drifted):
+    from pyspark.sql import functions as F
+
+    from lakeload.operators.aggregate import count_rows, license_counts
+
+    pattern = os.path.join(drifted, "fhvhv_tripdata_*.parquet")
+    df = scan(spark, pattern, union_by_name=True)
+    plan = _plan(license_counts(df))
+    assert "ReadSchema: struct<hvfhs_license_num:string>" in plan
+    assert "ReadSchema: struct<>" in _plan(count_rows(scan(spark, pattern)))
+    filtered = _plan(df.filter(F.col("dispatching_base_num") == "B02764").select("pickup_datetime"))
+    assert "PushedFilters: [IsNotNull(dispatching_base_num), EqualTo(dispatching_base_num,B02764)]" in filtered
+
+
+def test_partition_filters_prune_folders(spark, work, drifted):
+    from pyspark.sql import functions as F
+
+    from lakeload.plans import etl
+
+    pattern = os.path.join(drifted, "fhvhv_tripdata_*.parquet")
+    schema = scan(spark, pattern, union_by_name=True).schema
+    out = os.path.join(work, "out")
+    etl.etl_partitioned(spark, pattern, out, schema=schema)
+    plan = _plan(etl.read_partitioned(spark, out, schema).filter((F.col("year") == 2019) & (F.col("month") == 8)))
+    assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan
