@@ -140,9 +140,7 @@ def publish(
         mode = "append"
         existing_cache.clear()
     if mode == "overwrite":
-        if fs.exists(spark, target):
-            fs.delete(spark, target)
-        fs.mkdirs(spark, target)
+        fs.clear_dataset(spark, target)
     elif mode == "overwrite_partitions":
         doomed = [fs.join(target, folder) for folder in by_folder if folder]
         if "" in by_folder:
@@ -238,7 +236,9 @@ def write(
         if len(parts) != 1:
             raise RuntimeError(f"expected one staged file, found {len(parts)}")
         if fs.exists(spark, path):
-            fs.delete(spark, path)
+            if not path.endswith(".parquet"):
+                raise FileExistsError(f"{path} exists and is not a Parquet file")
+            fs.delete(spark, path, recursive=False)
         fs.rename(spark, parts[0].path, path)
         fs.delete(spark, staging)
         return [WrittenFile(path, "", fs.base_name(path), parts[0].size)]
@@ -309,8 +309,8 @@ def write_per_key(
         dst = fs.join(directory, name)
         moves.append((f.path, dst))
         out.append(WrittenFile(dst, "", name, f.size))
-    if mode == "overwrite" and fs.exists(spark, directory):
-        fs.delete(spark, directory)
+    if mode == "overwrite":
+        fs.clear_dataset(spark, directory)
     elif mode == "overwrite_files":
         fs.delete_many(spark, [dst for _, dst in moves if fs.exists(spark, dst)])
     fs.mkdirs(spark, directory)

@@ -159,14 +159,14 @@ def validate(t: DataFrame, zones: DataFrame, target: str, quarantine: str) -> No
     sinks.write(classify_trips(t, zones), staging, mode="overwrite", partition_by=["reason"])
     for entry in fs.list_dir(spark, staging):
         if entry.is_dir and entry.name == "reason=ok":
-            if fs.exists(spark, target):
-                fs.delete(spark, target)
-            fs.rename(spark, entry.path, target)
+            fs.clear_dataset(spark, target)
+            files = [f for f in fs.list_dir(spark, entry.path) if not f.is_dir]
+            fs.rename_many(spark, [(f.path, fs.join(target, f.name)) for f in files])
         elif entry.is_dir and entry.name.startswith("reason="):
             dst = fs.join(quarantine, entry.name)
-            if fs.exists(spark, dst):
-                fs.delete(spark, dst)
-            fs.rename(spark, entry.path, dst)
+            fs.clear_dataset(spark, dst)
+            files = [f for f in fs.list_dir(spark, entry.path) if not f.is_dir]
+            fs.rename_many(spark, [(f.path, fs.join(dst, f.name)) for f in files])
     fs.delete(spark, staging)
 
 

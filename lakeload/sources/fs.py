@@ -168,6 +168,23 @@ def delete_many(spark: SparkSession, paths: list[str], threads: int = 16) -> Non
         list(pool.map(lambda p: delete(spark, p), paths))
 
 
+_DATA_FILE = re.compile(r"(\.parquet|\.crc)$|^(part-|_SUCCESS$|_committed_|_started_)")
+_PARTITION_DIR = re.compile(r"^[^=/]+=[^/]*$")
+
+
+def clear_dataset(spark: SparkSession, target: str) -> None:
+    """Remove a dataset's data from ``target`` before it is replaced.
+
+    Only Parquet data files, Spark's commit markers and ``key=value``
+    partition folders are removed; the folder itself and any other file
+    stay. A mistyped target therefore loses nothing but Parquet data.
+    """
+    doomed = [e.path for e in list_dir(spark, target)
+              if (e.is_dir and _PARTITION_DIR.match(e.name))
+              or (not e.is_dir and _DATA_FILE.search(e.name))]
+    delete_many(spark, doomed)
+
+
 def parent(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[0]
 
