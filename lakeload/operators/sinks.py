@@ -176,19 +176,25 @@ def estimate_row_bytes(df: DataFrame, staging: str, compression: str | None,
 
 
 def size_rolling(df: DataFrame, path: str, target_file_bytes: int, compression: str | None,
-                 level: int | None, sample_rows: int = 100_000) -> tuple[int | None, DataFrame]:
+                 level: int | None, sample_rows: int = 20_000) -> tuple[int | None, DataFrame]:
     """Rows per file for a byte target, and ``df`` spread over enough writers.
 
-    Bytes per row come from a sample of up to ``sample_rows`` rows written
-    with the target codec; small samples carry relatively more footer, so
-    the estimate errs towards smaller files. The row count (a cheap pass
-    over Parquet input) sets the number of writers so that each fills
-    whole files; ``coalesce`` narrows without a shuffle.
+    Bytes per row come from a sample written with the target codec. Encoding
+    gets denser as files grow, so when the first estimate says a target
+    file holds far more or far fewer rows than the sample, a second sample
+    of about one target file's rows (at most a million) refines it. The row
+    count (a cheap pass over Parquet input) sets the number of writers so
+    that each fills whole files; ``coalesce`` narrows without a shuffle.
     """
     bpr = estimate_row_bytes(df, fs.staging_dir(path, "sample"), compression, level, sample_rows)
     if bpr <= 0:
         return None, df
     rows_per_file = max(1, int(target_file_bytes / bpr))
+    if rows_per_file > 2 * sample_rows or rows_per_file < sample_rows // 2:
+        refined = estimate_row_bytes(df, fs.staging_dir(path, "sample"), compression, level,
+                                     min(max(rows_per_file, 1000), 1_000_000))
+        if refined > 0:
+            rows_per_file = max(1, int(target_file_bytes / refined))
     writers = max(1, math.ceil(df.count() / rows_per_file))
     if writers < df.rdd.getNumPartitions():
         df = df.coalesce(writers)
