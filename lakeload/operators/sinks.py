@@ -65,6 +65,11 @@ def _writer(df: DataFrame, compression: str | None, level: int | None,
 def _staged_files(spark, staging: str) -> list[WrittenFile]:
     out = []
     root = fs.qualify(spark, staging).rstrip("/")
+    top = fs.list_dir(spark, staging)
+    if not any(e.is_dir for e in top):
+        # unpartitioned output: one listing call, no job
+        return [WrittenFile(e.path, "", e.name, e.size) for e in top
+                if not e.name.startswith(("_", "."))]
     for path, size in fs.list_tree(spark, staging):
         if path.startswith("file:///") and not root.startswith("file:///"):
             path = "file:/" + path[len("file:///"):]
