@@ -67,7 +67,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, tables, query, sql):
+def test_matches_duckdb_statement(spark, tables, query, sql):
     folder, con = tables
     got = Counter(tuple(_norm(x) for x in r) for r in query(spark, folder).collect())
     want = Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
