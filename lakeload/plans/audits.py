@@ -185,3 +185,25 @@ def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "source_file string, reason string, rows bigint")
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return both.groupBy(_SRC, "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+LATE_ARRIVALS_BY_PICKUP_MONTH_SQL = f"""{TRIPS_CTE_SQL}
+SELECT strftime(pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trips,
+       count(*) FILTER (WHERE {_MONTH_SQL} > strftime(pickup_datetime, '%Y-%m')) AS late_trips,
+       count(DISTINCT CASE WHEN {_MONTH_SQL} > strftime(pickup_datetime, '%Y-%m') THEN source_file END) AS late_files
+FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY 1"""
+
+
+def late_arrivals_by_pickup_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month: trips, how many arrived in a later monthly file, and in how many files.
+
+    Tells a load which earlier partitions a newly arrived file will touch.
+    """
+    t = trip_rows(spark, data_dir).filter(F.col(trips.PICKUP_COLUMN).isNotNull())
+    pm = month_key(trips.PICKUP_COLUMN)
+    late = file_month(_SRC) > pm
+    return t.groupBy(pm.alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(late).alias("late_trips"),
+        F.countDistinct(F.when(late, F.col(_SRC))).alias("late_files"),
+    )

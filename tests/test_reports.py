@@ -35,6 +35,7 @@ CASES = [
     (audits.late_rows_by_file, audits.LATE_ROWS_BY_FILE_SQL),
     (audits.column_null_profile, audits.COLUMN_NULL_PROFILE_SQL),
     (audits.trip_time_consistency, audits.TRIP_TIME_CONSISTENCY_SQL),
+    (audits.late_arrivals_by_pickup_month, audits.LATE_ARRIVALS_BY_PICKUP_MONTH_SQL),
     (staging.file_inventory, staging.FILE_INVENTORY_SQL),
     (staging.staging_summary, staging.STAGING_SUMMARY_SQL),
     (staging.failed_files, staging.FAILED_FILES_SQL),
