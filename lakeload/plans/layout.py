@@ -128,3 +128,27 @@ def compact_partitions(spark: SparkSession, path: str, schema: T.StructType, tar
     out = read_partitioned(spark, path, schema).withColumn("f", F.col("_metadata.file_path"))
     return out.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"),
                                             F.countDistinct("f").alias("files"))
+
+
+def partition_file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Per ``year=/month=`` partition: file count and byte spread, to plan compaction.
+
+    Built from Spark's file listing of the layout (content is not read), so
+    it is a distributed listing job however many partitions there are.
+    """
+    listing = (spark.read.format("binaryFile").option("basePath", path)
+               .load(fs.join(path, "year=*", "month=*")).select("path", "length"))
+    keyed = listing.select(
+        F.regexp_extract("path", r"/year=([^/]*)/", 1).alias("y"),
+        F.regexp_extract("path", r"/month=([^/]*)/", 1).alias("m"),
+        "length")
+    null = sinks.NULL_PARTITION
+    return keyed.groupBy(
+        F.when(F.col("y") == null, None).otherwise(F.col("y").cast("int")).alias("year"),
+        F.when(F.col("m") == null, None).otherwise(F.col("m").cast("int")).alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").alias("bytes"),
+        F.min("length").alias("min_bytes"),
+        F.max("length").alias("max_bytes"),
+    )

@@ -132,3 +132,20 @@ def test_stream_load_survives_restarts(spark, work, drifted):
     assert loaded == _decoded(expected_unified())
     raw = Counter(r[0] for r in expected_unified())
     assert {r.hvfhs_license_num: r.rows for r in spark.read.parquet(counts).collect()} == dict(raw)
+
+
+def test_partition_file_sizes_match_the_tree(spark, work, drifted):
+    pattern = os.path.join(drifted, "fhvhv_tripdata_*.parquet")
+    schema = scan(spark, pattern, union_by_name=True).schema
+    out = os.path.join(work, "out")
+    etl.etl_partitioned(spark, pattern, out, schema=schema)
+    tree = Counter()
+    for d, _, names in os.walk(out):
+        for n in names:
+            if n.endswith(".parquet") and not n.startswith("."):
+                y = d.split("year=")[1].split("/")[0]
+                m = d.split("month=")[1]
+                key = (None if y.startswith("__") else int(y), None if m.startswith("__") else int(m))
+                tree[key] += os.path.getsize(os.path.join(d, n))
+    got = {(r.year, r.month): r.bytes for r in layout.partition_file_sizes(spark, out).collect()}
+    assert got == dict(tree)
