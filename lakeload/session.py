@@ -11,16 +11,16 @@ from lakeload.sources import fs
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for intermediate tables and checkpoints.
 
-    Intermediate tables and checkpoints go here, never to a machine-local
-    temporary folder. Raises when the session has no checkpoint folder.
+    This is ``spark.checkpoint.dir``. A session without that setting gets a
+    folder beside its warehouse tables, the other place that the driver and
+    all executors share; machine-local temporary folders are never used.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        d = fs.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
+        spark.sparkContext.setCheckpointDir(d)
     return d
 
 
