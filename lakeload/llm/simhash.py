@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 Texts are near copies when their 64-bit fingerprints differ in few bits. To
-find such pairs without comparing all of them, a fingerprint is cut into 16
-segments of 4 bits and mapped to the number of 1 bits in each. Every differing
+find such pairs without comparing all of them, a fingerprint is cut into 21
+short segments and mapped to the number of 1 bits in each. Every differing
 bit changes one count by one, so the Manhattan distance of two count vectors
 is a lower bound of the bit distance. A range join over the grid of count
 vectors finds the candidates, and their bits are then compared exactly.
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from lakeload.llm.common import id_key, keep_rows, stored
 from lakeload.llm.components import connected_components
 
-SEGMENTS, SEGMENT_BITS = 16, 4
+#: Bits in each segment, 64 in all. Short segments keep chance meetings in the
+#: grid rare among many millions of fingerprints.
+SEGMENTS = (4, *(3,) * 20)
 
 
 def fingerprint(text: bytes | None, shingle: int = 3, seed: int = 42) -> int:
@@ -66,10 +68,10 @@ def _with_cells(prints: DataFrame) -> DataFrame:
     zero stays within them.
     """
     home = F.lit(0).cast("long")
-    for i in range(SEGMENTS):
-        ones = F.bit_count(F.shiftright("fp", SEGMENT_BITS * i).bitwiseAND(F.lit(2**SEGMENT_BITS - 1)))
+    for i, bits in enumerate(SEGMENTS):
+        ones = F.bit_count(F.shiftright("fp", sum(SEGMENTS[:i])).bitwiseAND(F.lit(2**bits - 1)))
         home = home + F.shiftleft((ones + 1).cast("long"), 3 * i)
-    steps = [0, *(s << 3 * i for i in range(SEGMENTS) for s in (1, -1))]
+    steps = [0, *(s << 3 * i for i in range(len(SEGMENTS)) for s in (1, -1))]
     return (prints.select("fp", home.alias("home"))
             .select("fp", F.explode(F.array(*(F.col("home") + F.lit(s).cast("long") for s in steps))).alias("cell")))
 
