@@ -7,10 +7,24 @@ those that learn also read ``labels.parquet`` (``doc_id``, ``quality``, ``toxic`
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.llm import exact_dedup, mixing, simhash
+from lakeload.llm import exact_dedup, mixing, packing, quality_rules, simhash
 from lakeload.llm.common import documents
+from lakeload.sources import fs
+
+WORD_BPE = "word_bpe_49k.json"
+
+
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(fs.join(data_dir, "labels.parquet"))
+
+
+def tokenizer_file() -> str:
+    """The word-level BPE vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +40,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix of all sources by weight takes each document."""
     return mixing.mixing_plan(documents(spark, data_dir))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules."""
+    return quality_rules.judge(documents(spark, data_dir), labels(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return packing.pack(packing.pieces(documents(spark, data_dir), tokenizer_file()))
