@@ -52,3 +52,10 @@ def keep_rows(docs: DataFrame, key: dict[str, Column], kept: DataFrame) -> DataF
 def id_key(column: Column) -> Column:
     """An id to join on: rows without an id count as one document."""
     return F.coalesce(column.cast("long"), F.lit(-(1 << 63)))
+
+
+def labelled_sample(labels: DataFrame, label: str, per_class: int, seed: int) -> DataFrame:
+    """``doc_id`` and 0/1 ``label`` of at most ``per_class`` labelled documents of each class, drawn by a hash."""
+    drawn = [labels.filter(F.col(label) == c).select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(c).alias("label")).distinct()
+             .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(per_class) for c in (0, 1)]
+    return drawn[0].union(drawn[1])

@@ -16,6 +16,7 @@ from array import array
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -44,6 +45,9 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.final = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.final[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each UTF-8 text."""
@@ -61,10 +65,23 @@ class WordTokenizer:
             cut = len(stem) if stem and stem[-1].isalpha() else len(text)
             parts[word] = (text[:cut].encode(), text[cut:].encode())
         missing = [p for p in {p for pair in parts.values() for p in pair} if p not in self.known]
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)
-        self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(missing, found))
+        letters = [p for p in missing if p.decode().isalpha()]
+        for i in range(0, len(letters), 64):
+            self._learn_together(letters[i:i + 64])
+        self.known.update((p, self._ids(p).tobytes()) for p in missing if p not in self.known)
         self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in parts.items())
 
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
+
+    def _learn_together(self, words: list[bytes]) -> None:
+        """Encode words of letters in one call, unless one of them comes out as several words."""
+        ids = self._ids(b" ".join(words))
+        ends = np.flatnonzero(self.final[ids]) + 1
+        if len(ends) == len(words):
+            ids, ends = ids.tobytes(), (4 * ends).tolist()
+            self.known.update((w, ids[i:j]) for w, i, j in zip(words, [0, *ends], ends))
+
 
 @cache
 def _tokenizer(path: str) -> WordTokenizer:

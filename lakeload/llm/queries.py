@@ -10,9 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeload.llm import exact_dedup, mixing, packing, quality_rules, simhash
-from lakeload.llm.common import documents
+from lakeload.llm import exact_dedup, language_id, mixing, packing, quality_model, quality_rules, simhash, toxicity
+from lakeload.llm.common import documents, fold
 from lakeload.sources import fs
 
 WORD_BPE = "word_bpe_49k.json"
@@ -50,3 +51,26 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return packing.pack(packing.pieces(documents(spark, data_dir), tokenizer_file()))
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of those that name theirs."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = language_id.fit(docs.filter(~held_out))
+    return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document and whether it is good enough to keep."""
+    docs = documents(spark, data_dir)
+    model = quality_model.fit(docs, labels(spark, data_dir))
+    return quality_model.judge(docs.select("doc_id", "text", "source", "lang"), model).select("doc_id", "score", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = toxicity.fit(docs.filter(~held_out), labels(spark, data_dir).filter(~held_out))
+    return toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
