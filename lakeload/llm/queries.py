@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import exact_dedup, language_id, mixing, packing, quality_model, quality_rules, simhash, toxicity
+from lakeload.llm import exact_dedup, language_id, line_dedup, mixing, packing, quality_model, quality_rules, simhash, toxicity
 from lakeload.llm.common import documents, fold
 from lakeload.sources import fs
 
@@ -74,3 +74,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 0
     model = toxicity.fit(docs.filter(~held_out), labels(spark, data_dir).filter(~held_out))
     return toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of each document repeat, or nearly repeat, an earlier line of any document."""
+    return line_dedup.repeated_lines(documents(spark, data_dir))
