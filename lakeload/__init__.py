@@ -9,7 +9,7 @@ Layout:
 
 * ``sources``   – listing, footers, schema unification, scans, catalog bindings
 * ``functions`` – column expressions (license decoding, calendar keys, flags)
-* ``operators`` – projections, aggregations, sketches, data checks and sinks
+* ``operators`` – projections, aggregations, data checks and sinks
 * ``plans``     – end-to-end jobs: ETL variants, staging audits, trip reports
 * ``streaming`` – incremental loads and running aggregates over landing folders
 """

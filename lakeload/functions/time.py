@@ -56,12 +56,6 @@ def file_month(col: str | Column) -> Column:
     return F.when(extracted == "", F.lit(None).cast("string")).otherwise(extracted)
 
 
-def month_of_name(name: str) -> str | None:
-    """Python twin of :func:`file_month` for file-level metadata."""
-    m = re.search(_MONTH_IN_NAME, name)
-    return m.group(1) if m else None
-
-
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Exact seconds from ``start`` to ``end`` (negative if ``end`` is earlier).
 

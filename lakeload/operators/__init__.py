@@ -1 +1 @@
-"""Operators on DataFrames: projections, aggregations, sketches, checks, sinks."""
+"""Operators on DataFrames: projections, aggregations, checks, sinks."""

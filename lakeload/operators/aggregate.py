@@ -36,21 +36,6 @@ def group_count(
     return out
 
 
-LICENSE_COUNTS_QUERY = """
-SELECT hvfhs_license_num, COUNT(1) AS rows
-FROM trips
-GROUP BY hvfhs_license_num
-ORDER BY rows DESC, hvfhs_license_num NULLS LAST
-"""
-
-
 def license_counts(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Trips per raw license code, largest first, as a SQL query over a session view.
-
-    The view name is bound only while the query is analysed; ``limit`` keeps
-    the first rows, as a console display of the result would.
-    """
-    from lakeload.sources.catalog import sql
-
-    out = sql(df.sparkSession, LICENSE_COUNTS_QUERY, trips=df.select("hvfhs_license_num"))
-    return out.limit(limit) if limit is not None else out
+    """Trips per raw license code, largest first; ``limit`` keeps the first codes."""
+    return group_count(df, "hvfhs_license_num", ordered=True, limit=limit)

@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    """``SELECT e AS a, b, ...``: a missing column raises when analysed."""
-    return df.select(*[F.col(c) if isinstance(c, str) else c for c in columns])
-
-
 def select_except(
     df: DataFrame, exclude: Sequence[str], leading: Sequence[Column] = ()
 ) -> DataFrame:

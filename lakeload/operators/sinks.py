@@ -137,33 +137,30 @@ def publish(
             moves.append((f.path, fs.join(dst_dir, name)))
             published.append(WrittenFile(fs.join(dst_dir, name), folder, name, f.size))
 
+    old: list[str] = []
     if mode == "overwrite_template":
         if not filename:
             raise ValueError("mode overwrite_template needs a filename template")
         rx = _template_regex(filename)
-        fs.delete_many(spark, [e.path for e in fs.list_files(spark, target) if rx.match(e.name)])
-        mode = "append"
-        existing_cache.clear()
-    if mode == "overwrite":
-        fs.clear_dataset(spark, target)
+        old = [e.path for e in fs.list_files(spark, target) if rx.match(e.name)]
+    elif mode == "overwrite":
+        old = fs.dataset_entries(spark, target)
     elif mode == "overwrite_partitions":
-        doomed = [fs.join(target, folder) for folder in by_folder if folder]
+        old = [fs.join(target, folder) for folder in by_folder if folder]
+        old = [path for path in old if fs.exists(spark, path)]
         if "" in by_folder:
-            doomed += [e.path for e in existing("")]
-        fs.delete_many(spark, doomed)
+            old += [e.path for e in existing("")]
     elif mode == "overwrite_files":
         names = {dst for _, dst in moves}
-        doomed = []
         for folder in by_folder:
             for e in existing(folder):
                 if fs.join(fs.join(target, folder) if folder else target, e.name) in names or e.path in names:
-                    doomed.append(e.path)
-        fs.delete_many(spark, doomed)
+                    old.append(e.path)
     elif mode == "error":
         if fs.exists(spark, target) and fs.list_dir(spark, target):
             raise FileExistsError(f"target {target} already exists")
     fs.mkdirs(spark, target)
-    fs.rename_many(spark, moves)
+    fs.replace(spark, target, old, moves)
     fs.delete(spark, staging)
     return published
 
@@ -218,7 +215,6 @@ def write(
     single_file: bool = False,
     target_file_bytes: int | None = None,
     files_per_partition: int | None = None,
-    keep_on_failure: bool = False,
 ) -> list[WrittenFile] | None:
     """Write ``df`` as Parquet under ``path``.
 
@@ -229,10 +225,10 @@ def write(
       so use it only where one file is the point);
     * ``target_file_bytes``: roll files over near this size;
     * ``files_per_partition=1``: one file per partition folder (shuffles
-      rows by the partition keys);
-    * ``keep_on_failure``: stage even plain overwrites, so that a failed
-      job leaves the previous output intact.
+      rows by the partition keys).
 
+    Whatever replaces earlier output is written beside it first: a job that
+    fails, or fails to publish its files, leaves the earlier output as it was.
     Returns the published files when the write was staged, else None.
     """
     if mode not in MODES:
@@ -262,19 +258,14 @@ def write(
     if files_per_partition == 1 and partition_by:
         df = df.repartition(*[F.col(c) for c in partition_by])
 
-    staged = (
-        filename is not None
-        or mode in ("overwrite_partitions", "overwrite_files")
-        or keep_on_failure
-    )
+    staged = filename is not None or mode not in ("append", "error")
     # Input clustered by month reaches few partitions per task: keeping a
     # handful of files open avoids sorting every task's rows by the keys.
     writers_conf = {"spark.sql.maxConcurrentOutputFileWriters": "16"} if partition_by else {}
     with scoped_conf(spark, writers_conf):
         if not staged:
             w = _writer(df, compression, level, partition_by, max_records)
-            w.mode("append" if mode == "append" else (
-                "errorifexists" if mode == "error" else "overwrite")).parquet(path)
+            w.mode("append" if mode == "append" else "errorifexists").parquet(path)
             return None
         staging = fs.staging_dir(path)
         _writer(df, compression, level, partition_by, max_records).parquet(staging)
@@ -320,11 +311,12 @@ def write_per_key(
         dst = fs.join(directory, name)
         moves.append((f.path, dst))
         out.append(WrittenFile(dst, "", name, f.size))
+    old: list[str] = []
     if mode == "overwrite":
-        fs.clear_dataset(spark, directory)
+        old = fs.dataset_entries(spark, directory)
     elif mode == "overwrite_files":
-        fs.delete_many(spark, [dst for _, dst in moves if fs.exists(spark, dst)])
+        old = [dst for _, dst in moves if fs.exists(spark, dst)]
     fs.mkdirs(spark, directory)
-    fs.rename_many(spark, moves)
+    fs.replace(spark, directory, old, moves)
     fs.delete(spark, staging)
     return out

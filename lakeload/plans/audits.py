@@ -16,7 +16,7 @@ from lakeload.functions.decode import case_when
 from lakeload.functions.time import file_month, month_key, seconds_between
 from lakeload.operators import sinks
 from lakeload.plans.reports import TRIPS_CTE_SQL
-from lakeload.plans.tables import lookup, read_table, trip_rows
+from lakeload.plans.tables import read_table, trip_rows
 from lakeload.sources import fs
 from lakeload.session import work_folder
 
@@ -129,7 +129,7 @@ FROM trips GROUP BY 1, 2"""
 
 def classify_trips(t: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``reason``: the first integrity rule a row breaks, or ``ok``."""
-    ids = lookup(zones.select("LocationID").distinct())
+    ids = zones.select("LocationID").distinct()
     pu_ids = ids.select(F.col("LocationID").alias("pu_known"))
     do_ids = ids.select(F.col("LocationID").alias("do_known"))
     flagged = (t.join(pu_ids, t["PULocationID"] == pu_ids["pu_known"], "left")
@@ -157,16 +157,13 @@ def validate(t: DataFrame, zones: DataFrame, target: str, quarantine: str) -> No
     spark = t.sparkSession
     staging = fs.staging_dir(target, "validate")
     sinks.write(classify_trips(t, zones), staging, mode="overwrite", partition_by=["reason"])
+    old = fs.dataset_entries(spark, target) + fs.dataset_entries(spark, quarantine)
+    moves = []
     for entry in fs.list_dir(spark, staging):
-        if entry.is_dir and entry.name == "reason=ok":
-            fs.clear_dataset(spark, target)
-            files = [f for f in fs.list_dir(spark, entry.path) if not f.is_dir]
-            fs.rename_many(spark, [(f.path, fs.join(target, f.name)) for f in files])
-        elif entry.is_dir and entry.name.startswith("reason="):
-            dst = fs.join(quarantine, entry.name)
-            fs.clear_dataset(spark, dst)
-            files = [f for f in fs.list_dir(spark, entry.path) if not f.is_dir]
-            fs.rename_many(spark, [(f.path, fs.join(dst, f.name)) for f in files])
+        if entry.is_dir and entry.name.startswith("reason="):
+            folder = target if entry.name == "reason=ok" else fs.join(quarantine, entry.name)
+            moves += [(f.path, fs.join(folder, f.name)) for f in fs.list_dir(spark, entry.path) if not f.is_dir]
+    fs.replace(spark, target, old, moves)
     fs.delete(spark, staging)
 
 

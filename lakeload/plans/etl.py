@@ -195,7 +195,7 @@ def _one_file(spark: SparkSession, source_dir: str, target_dir: str, stem: str,
         df = transform(spark.read.parquet(path))
         obs = Observation(f"rows_{stem}_{int(time.time_ns())}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        sinks.write(observed, fs.join(target_dir, stem), mode="overwrite", keep_on_failure=True)
+        sinks.write(observed, fs.join(target_dir, stem), mode="overwrite")
         rows = obs.get.get("rows", 0)
         return MonthResult(stem, "ok", int(rows), None, time.monotonic() - started)
     except Exception as exc:  # one bad file must not stop the others
@@ -232,7 +232,7 @@ def etl_per_file(
         RUN_REPORT_SCHEMA,
     )
     if report_path:
-        sinks.write(report.coalesce(1), report_path, mode="overwrite", keep_on_failure=True)
+        sinks.write(report.coalesce(1), report_path, mode="overwrite")
     if strict and any(r.status != "ok" for r in results):
         bad = [r.file_name for r in results if r.status != "ok"]
         raise RuntimeError(f"months not loaded: {', '.join(bad)}")
@@ -282,6 +282,5 @@ def etl_per_file_resume(
         else:
             rows.append(done[s] + (False,))
     report = spark.createDataFrame(rows, RESUME_REPORT_SCHEMA)
-    sinks.write(report.drop("redone").coalesce(1), report_path, mode="overwrite",
-                keep_on_failure=True)
+    sinks.write(report.drop("redone").coalesce(1), report_path, mode="overwrite")
     return report

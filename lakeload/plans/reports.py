@@ -22,9 +22,8 @@ from lakeload.functions.flags import flag_is_yes
 from lakeload.functions.time import file_month, month_key
 from lakeload.operators import sinks
 from lakeload.operators.aggregate import group_count
-from lakeload.operators.sketches import heavy_hitters
 from lakeload.plans.etl import decode_trips
-from lakeload.plans.tables import lookup, read_table, trip_rows
+from lakeload.plans.tables import read_table, trip_rows
 from lakeload.session import work_folder
 
 # DuckDB: both trip layouts unified by name, as trip_rows() reads them.
@@ -127,7 +126,7 @@ def borough_pickup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     per_zone = trip_rows(spark, data_dir).groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("trips"))
-    zones = lookup(read_table(spark, data_dir, "taxi_zones").select("LocationID", "Borough"))
+    zones = read_table(spark, data_dir, "taxi_zones").select("LocationID", "Borough")
     joined = per_zone.join(zones, per_zone["PULocationID"] == zones["LocationID"], "left")
     return joined.groupBy(F.col("Borough").alias("borough")).agg(
         F.sum("trips").cast("bigint").alias("trips"))
@@ -212,13 +211,9 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trip_rows(spark, data_dir).filter(_pickup().isNotNull())
     monthly = t.groupBy(_company(), F.trunc(_pickup().cast("date"), "month").alias("m")).agg(
         F.count(F.lit(1)).alias("trips"))
-    prev = monthly.select(
-        F.col("company").alias("p_company"),
-        F.add_months(F.col("m"), 1).alias("p_next"),
-        F.col("trips").alias("prev_trips"),
-    )
-    joined = monthly.join(
-        prev, (monthly["company"] == prev["p_company"]) & (monthly["m"] == prev["p_next"]), "left")
+    months = Window.partitionBy("company").orderBy("m")
+    before = F.add_months(F.col("m"), -1)
+    joined = monthly.withColumn("prev_trips", F.when(F.lag("m").over(months) == before, F.lag("trips").over(months)))
     return joined.select(
         "company",
         F.date_format("m", "yyyy-MM").alias("pickup_month"),
@@ -281,9 +276,8 @@ FROM t GROUP BY 1"""
 def airport_trip_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly file, trips touching an airport zone and the airport fees they carry."""
     t = trip_rows(spark, data_dir)
-    airports = lookup(
-        read_table(spark, data_dir, "taxi_zones")
-        .filter(F.col("service_zone") == "Airports").select("LocationID").distinct())
+    airports = (read_table(spark, data_dir, "taxi_zones")
+                .filter(F.col("service_zone") == "Airports").select("LocationID").distinct())
     pu = airports.select(F.col("LocationID").alias("pu_airport"))
     do = airports.select(F.col("LocationID").alias("do_airport"))
     flagged = (t.join(pu, t["PULocationID"] == pu["pu_airport"], "left")
@@ -321,10 +315,15 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_bases(spark: SparkSession, data_dir: str, support: float = 0.02,
                      error: float = 0.001) -> DataFrame:
-    """Bases carrying at least ``support`` of all trips, counted approximately in one pass."""
-    t = trip_rows(spark, data_dir)
-    hits = heavy_hitters(t, "dispatching_base_num", support=support, error=error)
-    # Estimates undercount by at most error * N, so the cut at
-    # (support - error) * N keeps every base at or above support * N.
-    return hits.select(F.col("value").alias("dispatching_base_num"),
-                       F.col("count").alias("trips"))
+    """Bases carrying at least ``support`` of all trips, counted approximately in one pass.
+
+    At most ``1 / (support - error)`` bases can pass, so as many are asked for.
+    Tracking ten times ``1 / error`` values keeps the estimates within ``error``
+    of all rows.
+    """
+    most, tracked = int(1 / (support - error)) + 2, int(10 / error)
+    top = trip_rows(spark, data_dir).agg(
+        F.expr(f"approx_top_k(dispatching_base_num, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (top.select("n", F.explode("top").alias("t"))
+            .filter(F.col("t.item").isNotNull() & (F.col("t.count") >= (support - error) * F.col("n")))
+            .select(F.col("t.item").alias("dispatching_base_num"), F.col("t.count").alias("trips")))

@@ -9,7 +9,6 @@ layouts, each with its ``source_file``), ``taxi_zones`` (zone lookup),
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeload.sources import fs
 from lakeload.sources.schema import union_by_name
@@ -29,12 +28,3 @@ def trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     frames = [read_table(spark, data_dir, t) for t in TRIP_TABLES]
     return union_by_name(frames, list(TRIP_TABLES))
-
-
-def lookup(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark a dimension table for broadcast once its size is checked.
-
-    Counts the rows (a small job on a small table); beyond ``max_rows`` the
-    table is left to the planner's size-based choice instead.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -60,7 +60,13 @@ def source_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def register_target(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
-    """Declare an unmanaged Parquet table ``name`` at ``location``."""
+    """Declare an unmanaged Parquet table ``name`` at ``location``.
+
+    An earlier declaration of that name is replaced. A managed table is not:
+    dropping it would delete its rows.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table and holds data of its own")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
 

@@ -168,21 +168,38 @@ def delete_many(spark: SparkSession, paths: list[str], threads: int = 16) -> Non
         list(pool.map(lambda p: delete(spark, p), paths))
 
 
-_DATA_FILE = re.compile(r"(\.parquet|\.crc)$|^(part-|_SUCCESS$|_committed_|_started_)")
+_DATA_FILE = re.compile(r"\.parquet$|^(part-|_SUCCESS$|_committed_|_started_)")
 _PARTITION_DIR = re.compile(r"^[^=/]+=[^/]*$")
 
 
-def clear_dataset(spark: SparkSession, target: str) -> None:
-    """Remove a dataset's data from ``target`` before it is replaced.
+def dataset_entries(spark: SparkSession, target: str) -> list[str]:
+    """What makes up the dataset in ``target``, to be replaced by a new version.
 
-    Only Parquet data files, Spark's commit markers and ``key=value``
-    partition folders are removed; the folder itself and any other file
-    stay. A mistyped target therefore loses nothing but Parquet data.
+    These are Parquet data files, Spark's commit markers and ``key=value``
+    partition folders. Any other file in the folder is not part of it.
     """
-    doomed = [e.path for e in list_dir(spark, target)
-              if (e.is_dir and _PARTITION_DIR.match(e.name))
-              or (not e.is_dir and _DATA_FILE.search(e.name))]
-    delete_many(spark, doomed)
+    return [e.path for e in list_dir(spark, target)
+            if (e.is_dir and _PARTITION_DIR.match(e.name))
+            or (not e.is_dir and _DATA_FILE.search(e.name))]
+
+
+def replace(spark: SparkSession, target: str, old: list[str], moves: list[tuple[str, str]]) -> None:
+    """Put new files in the place of ``old`` ones, or leave everything as it was.
+
+    The old entries are moved aside first and deleted once all ``moves`` are
+    done. If a move fails, new files that have arrived are taken away again and
+    the old ones return.
+    """
+    aside = staging_dir(target, "replaced")
+    kept = [(path, join(aside, str(i))) for i, path in enumerate(old)]
+    try:
+        rename_many(spark, kept)
+        rename_many(spark, moves)
+    except Exception:
+        delete_many(spark, [new for source, new in moves if not exists(spark, source) and exists(spark, new)])
+        rename_many(spark, [(b, a) for a, b in kept if exists(spark, b)])
+        raise
+    delete(spark, aside)  # after a failure to restore, the old files stay there
 
 
 def parent(path: str) -> str:

@@ -78,7 +78,7 @@ def stream_etl(
 
 def _replace_result(result: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write(batch.coalesce(1), result, mode="overwrite", keep_on_failure=True)
+        sinks.write(batch.coalesce(1), result, mode="overwrite")
     return write
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakeload.functions import company, flag_is_yes, month_key, truncate_timestamp
 from lakeload.functions.time import file_month, seconds_between
 from lakeload.plans.etl import month_strings
-from lakeload.plans.staging import _mib, month_manifest
+from lakeload.plans.staging import _mib
 from lakeload.sources.fs import expand_ranges
 
 
@@ -68,14 +68,6 @@ def test_month_series():
     assert month_strings("2019-12", 2) == ["2019-12", "2020-01"]
 
 
-def test_month_manifest(spark):
-    m = month_manifest(spark, "2019-02", count=72).collect()
-    assert len(m) == 72 and m[0].file_name == "fhvhv_tripdata_2019-02.parquet"
-    assert m[-1].month == "2025-01"
-    assert month_manifest(spark, "2019-02", count=0).count() == 0
-    assert month_manifest(spark, "2019-11", end="2020-02").count() == 4
-
-
 def test_range_pattern_keeps_padding():
     p = expand_ranges("x_20{19..25}-{01..12}.parquet")
     years, months = p[len("x_20{"):].split("}-{")

@@ -1,4 +1,4 @@
-"""Reports and audits against their DuckDB statements, and sketches against exact answers."""
+"""Reports and audits against their DuckDB statements, and approximate ones against exact answers."""
 
 import decimal
 import math
@@ -100,16 +100,6 @@ def test_top_bases_meet_the_bounds(spark, sf_dir, exact):
         assert abs(est - truth[base]) <= 0.005 * n
 
 
-def test_heavy_hitters_on_a_skewed_column(spark):
-    # one value holds a third of all rows; many values are rare
-    df = spark.range(0, 90000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 5000).cast("string"))
-        .alias("v")).repartition(7)
-    from lakeload.operators.sketches import heavy_hitters
-    got = {r.value: r["count"] for r in heavy_hitters(df, "v", 0.02, 0.001).collect()}
-    assert set(got) == {"hot"} and abs(got["hot"] - 30000) <= 90
-
-
 def test_fare_quantiles_within_rank_error(spark, sf_dir, exact):
     got = {r.company: r for r in reports.approx_fare_quantiles(spark, sf_dir).collect()}
     fares = exact.select(company("hvfhs_license_num").alias("c"), "base_passenger_fare") \

@@ -50,10 +50,10 @@ def test_overwrite_partitions_and_files_keep_the_rest(spark, work, keyed):
 
 def test_failed_write_leaves_target(spark, work, keyed):
     out = os.path.join(work, "t")
-    sinks.write(keyed, out, keep_on_failure=True)
+    sinks.write(keyed, out)
     bad = keyed.select(F.raise_error(F.lit("boom")).alias("x"))
     with pytest.raises(Exception):
-        sinks.write(bad, out, keep_on_failure=True)
+        sinks.write(bad, out)
     assert spark.read.parquet(out).count() == 300
 
 
@@ -97,3 +97,34 @@ def test_size_rolled_files_stay_near_target(spark, work):
 def test_staging_names_are_hidden():
     d = fs.staging_dir("/data/out")
     assert fs.base_name(d).startswith(".out-staging-") and fs.parent(d) == "/data"
+
+
+def test_failed_publishing_restores_the_earlier_output(spark, work, monkeypatch):
+    out = os.path.join(work, "kept")
+    sinks.write(spark.range(300), out)
+    with open(os.path.join(out, "_notes.txt"), "w") as f:
+        f.write("not part of the dataset")
+    rename_many, calls = fs.rename_many, []
+
+    def breaks_halfway(spark, moves, threads=16):
+        calls.append(moves)
+        if len(calls) == 2:  # the new files, after the old ones were moved aside
+            rename_many(spark, moves[:1], threads)
+            raise OSError("store is gone")
+        rename_many(spark, moves, threads)
+
+    monkeypatch.setattr(fs, "rename_many", breaks_halfway)
+    with pytest.raises(OSError):
+        sinks.write(spark.range(5).repartition(3), out)
+    assert spark.read.parquet(out).count() == 300 and os.path.exists(os.path.join(out, "_notes.txt"))
+    monkeypatch.undo()
+    sinks.write(spark.range(5), out)
+    assert spark.read.parquet(out).count() == 5 and os.path.exists(os.path.join(out, "_notes.txt"))
+
+
+def test_failed_job_leaves_the_earlier_output(spark, work):
+    out = os.path.join(work, "before")
+    sinks.write(spark.range(300), out)
+    with pytest.raises(Exception, match="broken row"):
+        sinks.write(spark.range(9).selectExpr("if(id = 7, raise_error('broken row'), id) AS id"), out)
+    assert spark.read.parquet(out).count() == 300
