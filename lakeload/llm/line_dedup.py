@@ -24,7 +24,12 @@ def _starts(line: Column) -> Column:
 
 
 def _shingle(line: Column, start: Column) -> Column:
-    return F.xxhash64(F.substring(line.cast("binary"), start, F.lit(SHINGLE)))
+    return F.xxhash64(F.substring(line, start, F.lit(SHINGLE)))
+
+
+def _as_bytes(lines: DataFrame) -> DataFrame:
+    """Lines as bytes, converted once for each line and not once for each of its shingles."""
+    return lines.select("id", F.col("line").cast("binary").alias("line"))
 
 
 def signatures(lines: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def signatures(lines: DataFrame) -> DataFrame:
     """
     masks = [(i << 59) + i * 0x9E3779B97F4A7 for i in range(BANDS * ROWS)]
     masks = [m - (1 << 64) if m >> 63 else m for m in masks]
-    hashed = lines.select("id", "line", F.explode(_starts(F.col("line"))).alias("start")).select(
+    hashed = _as_bytes(lines).select("id", "line", F.explode(_starts(F.col("line"))).alias("start")).select(
         "id", _shingle(F.col("line"), F.col("start")).alias("h"))
     return hashed.groupBy("id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m).cast("long"))).alias(f"m{i}") for i, m in enumerate(masks)))
 
@@ -58,14 +63,17 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     pairs = keys.join(hubs, ["band", "key"]).filter("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     pairs = stored(pairs, "line-pairs")
 
-    def shingles(line: str) -> Column:
-        return F.array_distinct(F.transform(_starts(F.col(line)), lambda i: _shingle(F.col(line), i)))
-
-    compared = (pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
-                .join(lines.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
-                .select("a", "b", shingles("x").alias("x"), shingles("y").alias("y"))
-                .withColumn("both", F.size(F.array_intersect("x", "y"))))
-    return compared.filter(F.col("both") >= similarity * (F.size("x") + F.size("y") - F.col("both"))).select("a", "b")
+    def shingles(line: Column) -> Column:
+        return F.array_distinct(F.transform(_starts(line), lambda i: _shingle(line, i)))
+
+    # The text of every line is moved once, to the pairs that want it; then only texts of pairs are.
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+    texts = ends.join(_as_bytes(lines), "id").groupBy("a", "b").agg(F.collect_list("line").alias("both"))
+    # Arrays of one element name the shingle sets and counts, so that each is computed once for a pair.
+    sets = F.array(F.transform("both", shingles))
+    sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s[0], s[1])).alias("shared"), (F.size(s[0]) + F.size(s[1])).alias("sum")))
+    alike = F.exists(sizes, lambda n: n["shared"] >= similarity * (n["sum"] - n["shared"]))
+    return texts.filter(alike).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
