@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.common import WORD, stored
 from lakeload.llm.components import connected_components
+from lakeload.session import work_folder
 
 SHINGLE = 8
 #: At similarity 0.8, eight bands of four values miss one pair in seventy.
@@ -46,34 +47,48 @@ def signatures(lines: DataFrame) -> DataFrame:
     return hashed.groupBy("id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m).cast("long"))).alias(f"m{i}") for i, m in enumerate(masks)))
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """``id`` and ``line``, one row for each different line, in a table that is bucketed by ``id``.
+
+    The id is a 64-bit hash. The buckets are those of the shuffle that finds the
+    distinct lines, and later steps group and join by id without moving any text.
+    Should two lines ever share a hash, one of them is not compared with others.
+    """
+    spark, path = lines.sparkSession, work_folder(lines.sparkSession, "distinct-lines")
+    name = "lines_" + path.rsplit("-", 1)[1]
+    (lines.groupBy(F.xxhash64("line").alias("id")).agg(F.any_value("line").alias("line"))
+     .write.format("parquet").bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
 def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Pairs ``a``, ``b`` of ids of ``lines`` (``id``, ``line``) with at least this Jaccard similarity.
+    """Links between ``lines`` (``id``, ``line``) with at least this Jaccard similarity, as pairs ``a``, ``b`` of their MD5 digests.
 
     In every band, each line is compared with one of those it agrees with, not
     with all of them: the number of comparisons stays in proportion to the
     lines, however many resemble each other. Which one it is differs between
     bands, and links through others join the group.
     """
-    bands = [F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))).alias("key")) for b in range(BANDS)]
-    keys = signatures(lines).select("id", F.explode(F.array(*bands)).alias("k")).select("id", "k.band", "k.key")
-    keys = stored(keys, "line-bands")
+    # Keys hash the band's number too, so that bands never meet.
+    bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
+    signed = stored(signatures(lines).select("id", F.array(*bands).alias("keys")), "line-bands")
+    keys = signed.select("id", F.explode("keys").alias("key"))
     # Low and high ids take turns as the one to compare with.
-    hubs = stored(keys.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-                  .select("band", "key", F.when(F.col("band") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("hub")), "line-hubs")
-    pairs = keys.join(hubs, ["band", "key"]).filter("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    hubs = stored(keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+                  .select("key", F.when(F.col("key") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("hub")), "line-hubs")
+    pairs = keys.join(hubs, "key").filter("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     pairs = stored(pairs, "line-pairs")
 
     def shingles(line: Column) -> Column:
         return F.array_distinct(F.transform(_starts(line), lambda i: _shingle(line, i)))
 
-    # The text of every line is moved once, to the pairs that want it; then only texts of pairs are.
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
     texts = ends.join(_as_bytes(lines), "id").groupBy("a", "b").agg(F.collect_list("line").alias("both"))
     # Arrays of one element name the shingle sets and counts, so that each is computed once for a pair.
     sets = F.array(F.transform("both", shingles))
     sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s[0], s[1])).alias("shared"), (F.size(s[0]) + F.size(s[1])).alias("sum")))
     alike = F.exists(sizes, lambda n: n["shared"] >= similarity * (n["sum"] - n["shared"]))
-    return texts.filter(alike).select("a", "b")
+    return texts.filter(alike).select(*(F.unhex(F.md5(F.col("both")[i])).alias(name) for i, name in enumerate("ab")))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,12 +103,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     lines = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.posexplode_outer(F.split(text_col, "\n")).alias("pos", "line"))
     with_word = F.col("line").rlike(WORD)
     places = stored(lines.select("doc_id", "pos", F.when(with_word, F.unhex(F.md5("line"))).alias("digest")), "line-places")
-    distinct = stored(lines.filter(with_word).select("line").distinct()
-                      .select(F.monotonically_increasing_id().alias("id"), "line", F.unhex(F.md5("line")).alias("digest")), "distinct-lines")
-    groups = connected_components(similar_lines(distinct.filter(F.octet_length("line") >= SHINGLE), similarity))
-    root = distinct.select(F.col("id").alias("component"), F.col("digest").alias("root"))
-    renamed = stored(distinct.select(F.col("id").alias("node"), "digest").join(groups, "node").join(root, "component").select("digest", "root"), "line-groups")
-    grouped = stored(places.join(renamed, "digest", "left").select("doc_id", "pos", F.coalesce("root", "digest").alias("group")), "grouped-lines")
+    compared = distinct_lines(lines.filter(with_word & (F.octet_length("line") >= SHINGLE)).select("line"))
+    groups = connected_components(similar_lines(compared, similarity)).withColumnRenamed("node", "digest")
+    grouped = stored(places.join(groups, "digest", "left").select("doc_id", "pos", F.coalesce("component", "digest").alias("group")), "grouped-lines")
     first = stored(grouped.filter("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"))
                    .filter("n > 1").select("group", "first"), "first-lines")
     drop = F.col("first").isNotNull() & ~F.struct("doc_id", "pos").eqNullSafe(F.col("first"))
