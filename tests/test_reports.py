@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.functions.decode import company
-from lakeload.plans import audits, reports, staging
+from lakeload.plans import audits, reports, staging, trip_timing
 from lakeload.plans.tables import trip_rows
 
-TABLES = ("fhv_trips", "fhv_trips_legacy", "taxi_zones", "source_files", "transfer_log")
+TABLES = ("fhv_trips", "fhv_trips_legacy", "taxi_zones", "source_files", "transfer_log", "target_files")
 
 CASES = [
     (reports.company_trip_counts, reports.COMPANY_TRIP_COUNTS_SQL),
@@ -45,6 +45,9 @@ CASES = [
     (staging.republished_files, staging.REPUBLISHED_FILES_SQL),
     (staging.listing_name_check, staging.LISTING_NAME_CHECK_SQL),
     (staging.transfer_log_clean, staging.TRANSFER_LOG_CLEAN_SQL),
+    (staging.staging_size_reconcile, staging.STAGING_SIZE_RECONCILE_SQL),
+    (trip_timing.pickup_waits_by_zone, trip_timing.PICKUP_WAITS_BY_ZONE_SQL),
+    (trip_timing.peak_trips_in_progress, trip_timing.PEAK_TRIPS_IN_PROGRESS_SQL),
 ]
 
 
