@@ -199,8 +199,7 @@ def _one_file(spark: SparkSession, source_dir: str, target_dir: str, stem: str,
         rows = obs.get.get("rows", 0)
         return MonthResult(stem, "ok", int(rows), None, time.monotonic() - started)
     except Exception as exc:  # one bad file must not stop the others
-        msg = f"{type(exc).__name__}: {exc}".splitlines()[0][:1000]
-        return MonthResult(stem, "failed", None, msg, time.monotonic() - started)
+        return MonthResult(stem, "failed", None, f"{type(exc).__name__}: {exc}", time.monotonic() - started)
 
 
 def etl_per_file(

@@ -116,7 +116,6 @@ def scan(
     schema: T.StructType | None = None,
     timestamp_digits: int | None = None,
     file_name_column: str | None = None,
-    strict: bool = True,
 ) -> DataFrame:
     """Read a Parquet file, folder or pattern as one DataFrame.
 
@@ -128,7 +127,7 @@ def scan(
       (absent columns NULL, extra columns dropped, ANSI casts).
 
     ``file_name_column`` adds each row's file base name. Unreadable files
-    raise unless ``strict=False``, in which case they are skipped.
+    raise.
     """
     if not union_by_name and schema is None:
         paths = pattern if isinstance(pattern, list) else [fs.expand_ranges(pattern)]
@@ -137,7 +136,7 @@ def scan(
             df = df.withColumn(file_name_column, F.col("_metadata.file_name"))
         return df
     fset = file_set(spark, pattern)
-    if fset.unreadable and strict:
+    if fset.unreadable:
         bad = ", ".join(sorted(fset.unreadable))
         raise OSError(f"unreadable Parquet files in {fset.pattern}: {bad}")
     if not fset.groups:
