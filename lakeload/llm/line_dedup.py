@@ -3,7 +3,8 @@
 Distinct lines get MinHash signatures over their 8-byte shingles. Lines that
 agree on a band of the signature are candidates, the exact Jaccard similarity
 of their shingle sets decides, and a distributed union-find joins all linked
-lines. Of each group, the first line by document and position stays.
+lines. Candidates that one comparison for each band leaves apart are joined on
+their rarest shingles. Of each group, the first line by document and position stays.
 """
 
 from __future__ import annotations
@@ -61,13 +62,65 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return spark.table(name)
 
 
+def _shingles(line: Column) -> Column:
+    return F.array_distinct(F.transform(_starts(line), lambda i: _shingle(line, i)))
+
+
+def _links(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (ids ``a``, ``b``) of lines that are similar enough, as ``x``, ``y``: structs of ``id`` and MD5 ``digest``."""
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+    texts = ends.join(_as_bytes(lines), "id").groupBy("a", "b").agg(F.collect_list(F.struct("id", "line")).alias("both"))
+    # Arrays of one element name the shingle sets and counts, so that each is computed once for a pair.
+    sets = F.array(F.transform("both.line", _shingles))
+    sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s[0], s[1])).alias("shared"), (F.size(s[0]) + F.size(s[1])).alias("sum")))
+    alike = F.exists(sizes, lambda n: n["shared"] >= similarity * (n["sum"] - n["shared"]))
+    return texts.filter(alike).select(*(
+        F.struct(F.col("both")[i]["id"].alias("id"), F.unhex(F.md5(F.col("both")[i]["line"])).alias("digest")).alias(name) for i, name in enumerate("xy")))
+
+
+def close_pairs(lines: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of ids in different groups that may have at least this Jaccard similarity.
+
+    ``lines`` has ``id``, ``line`` and ``group``. No similar pair is missed. All
+    shingles have one order: first those of a single group, then rare before
+    common. What two lines share starts at the first shingle they have in
+    common, so its place in a line bounds how long a similar partner can be.
+    Lines meet at a shingle only within these bounds. Lines that share a
+    template and differ elsewhere have it at the end of the order, too late
+    to meet there.
+    """
+    shingles = stored(lines.select("id", "group", F.explode(_shingles(F.col("line").cast("binary"))).alias("h")), "line-shingles")
+    common = (shingles.groupBy("h").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+              .filter("low < high").select("h", "n"))
+    ordered = (shingles.join(common, "h", "left").groupBy("id", "group")
+               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "h"))).alias("order")))
+    size = F.col("size")
+    # The small number is for rounding.
+    longest = F.floor((size - F.col("pos")) * ((1 + similarity) / similarity) + 1e-6) - size
+    places = stored(ordered.select("id", "group", F.size("order").alias("size"), F.posexplode("order").alias("pos", "at"))
+                    .filter("at.n > 0").select("id", "group", "size", "at.h", longest.alias("longest"))
+                    .filter(F.col("longest") >= similarity * size - 1e-6), "line-places-in-order")
+
+    def step(n: Column) -> Column:
+        """Lengths in steps of a twentieth, for an equality join."""
+        return F.floor(F.log(n.cast("double")) / F.log(F.lit(1.05))).cast("int")
+
+    shorter = places.filter("longest >= size").select("h", step(size).alias("step"), *(F.col(c).alias(f"{c}_b") for c in ("id", "group", "size", "longest")))
+    least = F.greatest(F.ceil(similarity * size - 1e-6), F.lit(1))
+    longer = places.select("h", "id", "group", "size", "longest", F.explode(F.sequence(step(least), step(F.least("size", "longest")))).alias("step"))
+    return (longer.join(shorter, ["h", "step"])
+            .filter("group != group_b and size_b <= size and size_b <= longest and size <= longest_b")
+            .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct())
+
+
 def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Links between ``lines`` (``id``, ``line``) with at least this Jaccard similarity, as pairs ``a``, ``b`` of their MD5 digests.
 
-    In every band, each line is compared with one of those it agrees with, not
-    with all of them: the number of comparisons stays in proportion to the
-    lines, however many resemble each other. Which one it is differs between
-    bands, and links through others join the group.
+    Not every such pair is returned, but enough of them to connect all that are
+    connected by pairs that agree on a band. In every band, each line is first
+    compared with one of those it agrees with, which joins large groups of near
+    copies at little cost. Lines that agree on a band and are still in different
+    groups then meet through their rarest shingles.
     """
     # Keys hash the band's number too, so that bands never meet.
     bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
@@ -76,19 +129,16 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     # Low and high ids take turns as the one to compare with.
     hubs = stored(keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
                   .select("key", F.when(F.col("key") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("hub")), "line-hubs")
-    pairs = keys.join(hubs, "key").filter("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    pairs = stored(pairs, "line-pairs")
-
-    def shingles(line: Column) -> Column:
-        return F.array_distinct(F.transform(_starts(line), lambda i: _shingle(line, i)))
-
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
-    texts = ends.join(_as_bytes(lines), "id").groupBy("a", "b").agg(F.collect_list("line").alias("both"))
-    # Arrays of one element name the shingle sets and counts, so that each is computed once for a pair.
-    sets = F.array(F.transform("both", shingles))
-    sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s[0], s[1])).alias("shared"), (F.size(s[0]) + F.size(s[1])).alias("sum")))
-    alike = F.exists(sizes, lambda n: n["shared"] >= similarity * (n["sum"] - n["shared"]))
-    return texts.filter(alike).select(*(F.unhex(F.md5(F.col("both")[i])).alias(name) for i, name in enumerate("ab")))
+    met = stored(keys.join(hubs, "key").filter("id != hub"), "line-meetings")
+    pairs = stored(met.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "line-pairs")
+    links = stored(_links(pairs, lines, similarity), "line-links")
+
+    groups = connected_components(links.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    grouped = stored(met.join(groups, met.id == groups.node, "left").select("key", "id", F.coalesce("component", "id").alias("group")), "line-groups")
+    apart = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    unsettled = stored(grouped.join(apart, "key", "left_semi").select("id", "group").distinct(), "unsettled-lines")
+    more = stored(close_pairs(unsettled.join(lines, "id"), similarity), "close-line-pairs")
+    return links.union(_links(more, lines, similarity)).select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -53,3 +53,36 @@ def test_lines_match_brute_force(spark):
     text = table.withColumn("t", line_dedup.drop_lines(F.col("text"), F.array(F.lit(1)))).filter("doc_id = 3").first().t
     assert text == "ab\n ab"
     assert line_dedup.repeated_lines(table.limit(0)).count() == 0
+
+
+def test_similar_pairs_in_a_large_family_are_found(spark):
+    """Made-up lines that share a template, at similarity 0.6; some also have a partner above 0.8."""
+    rng = random.Random(5)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    template, lines = letters(300), []
+    for i in range(300):
+        own = letters(95)
+        lines.append(template + own)
+        if i % 10 == 0:
+            lines.append(template + own[:55] + letters(40))
+    rng.shuffle(lines)
+    docs = list(enumerate(lines))
+    want = brute(docs)
+    assert sum(map(len, want.values())) == 30
+    got = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.dropped for r in got.collect()} == want
+
+
+def test_close_pairs_miss_no_similar_pair_and_few_others_meet(spark):
+    """Made-up lines of many lengths around one template."""
+    rng = random.Random(6)
+    template = "".join(rng.choices("abcdefghij", k=200))
+    lines = [template[:rng.randrange(150, 201)] + "".join(rng.choices("klmnopqrst", k=rng.randrange(10, 90))) for _ in range(150)]
+    sets = [shingles(x) for x in lines]
+    similar = {(i, j) for j in range(150) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    table = spark.createDataFrame([(i, x, i) for i, x in enumerate(lines)], "id long, line string, group long")
+    found = {(r.a, r.b) for r in line_dedup.close_pairs(table, 0.8).collect()}
+    assert similar and similar <= found and len(found) < 3 * len(similar) + 150
