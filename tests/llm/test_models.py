@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -61,6 +62,16 @@ def test_spaced_letters_are_joined():
     assert toxicity.words_of("", restorer, {}) == set()
 
 
+@pytest.mark.parametrize("written, meant", [
+    ("such a m o r o n", "moron"), ("y o u i d i o t", "idiot"), ("a m 0 r r 0 n !", "moron"), ("stuupid", "stupid"), ("a morron.", "moron"),
+    ("good", "good"), ("will", "will")])
+def test_hidden_ends_of_words_and_doubled_letters(written, meant):
+    """Made-up insults, spaced out after another word or with a letter doubled."""
+    words = {"a": 900, "you": 500, "i": 400, "am": 90, "or": 200, "on": 300, "moron": 9, "idiot": 9, "stupid": 9, "good": 80, "god": 40, "will": 99, "such": 50}
+    pairs = Counter(pair for w, n in words.items() for pair in map("".join, zip(f" {w}", f"{w} ")) for _ in range(n))
+    assert meant in toxicity.words_of(written, toxicity.Restorer(pairs, words), {})
+
+
 def test_toxicity_of_odd_rows(spark):
     rows = [(i, "you are a clown " + "x " * (i % 7) if i % 2 else "a nice day " + "x " * (i % 7), "en", "s", 1) for i in range(10, 90)]
     docs = spark.createDataFrame([*ODD, *rows], SCHEMA)
