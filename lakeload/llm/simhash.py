@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -50,14 +50,15 @@ def fingerprint(text: bytes | None, shingle: int = 3, seed: int = 42) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint of the whole text, of every row."""
+def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, **more: Column) -> DataFrame:
+    """``doc_id``, ``fp``, the fingerprint of the whole text, and the columns in ``more``, of every row."""
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), of(F.col(text_col).cast("binary")).alias("fp"))
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), of(F.col(text_col).cast("binary")).alias("fp"),
+                       *(c.alias(name) for name, c in more.items()))
 
 
 def _with_cells(prints: DataFrame) -> DataFrame:
@@ -124,6 +125,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row of ``docs`` for each group of near copies, the one with the smallest id, with all its columns."""
-    kept = near_copies(docs, id_col, text_col, shingle, max_distance).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return keep_rows(docs, {"id": id_key(F.col(id_col))}, kept.select(id_key(F.col("doc_id")).alias("id")))
+    """One row of ``docs`` for each group of near copies, the one with the smallest id, with all its columns.
+
+    Groups depend on the texts alone: rows without an id, or with the same id,
+    stay beside each other if their texts are no near copies. A row without an
+    id stands for its group only if no other row of the group has one.
+    """
+    digest = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
+    prints = stored(fingerprints(docs, id_col, text_col, shingle, digest=digest), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest"))
+    classes = stored(prints.groupBy("fp").agg(first.alias("first")), "fingerprint-classes")
+    roots = connected_components(stored(links(classes, max_distance), "links"))
+    kept = (classes.join(roots, classes.fp == roots.node, "left").groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first"))
+            .select(id_key(F.col("first.doc_id")).alias("id"), "first.digest"))
+    return keep_rows(docs, {"id": id_key(F.col(id_col)), "digest": digest}, kept)

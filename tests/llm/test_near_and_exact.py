@@ -92,6 +92,14 @@ def test_one_row_of_each_near_group_stays(spark):
     assert sorted(map(tuple, kept.collect())) == [(1, "A b c d", "y"), (9, None, None)]
 
 
+def test_different_texts_without_an_id_or_with_the_same_id_stay(spark):
+    rows = [(None, "red apples fall"), (None, "blue whales sing at night"), (None, "Blue whales sing at night"), (None, "seven small ships"),
+            (4, "seven small ships"), (5, "old maps of the coast"), (5, "new roads to the north")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [
+        (0, "blue whales sing at night"), (0, "red apples fall"), (4, "seven small ships"), (5, "new roads to the north"), (5, "old maps of the coast")]
+
+
 def test_components_of_chains_cycles_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, 3), (3, 4), (4, 5)] + [(7, i) for i in range(200, 300)]
     links += [(8, 8), (None, 3), (3, None), (5, 3)]
