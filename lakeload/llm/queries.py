@@ -12,20 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import exact_dedup, language_id, line_dedup, mixing, packing, quality_model, quality_rules, simhash, toxicity
+from lakeload.llm import exact_dedup, language_id, line_dedup, mixing, packing, quality_model, quality_rules, simhash, token_counts, toxicity
 from lakeload.llm.common import documents, fold
 from lakeload.sources import fs
 
-WORD_BPE = "word_bpe_49k.json"
+WORD_BPE, PIECE_BPE = "word_bpe_49k.json", "piece_bpe_32k.model"
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(fs.join(data_dir, "labels.parquet"))
 
 
-def tokenizer_file() -> str:
-    """The word-level BPE vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE)
+def tokenizer_file(name: str = WORD_BPE) -> str:
+    """A vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +79,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lines of each document repeat, or nearly repeat, an earlier line of any document."""
     return line_dedup.repeated_lines(documents(spark, data_dir))
+
+
+def text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes and tokens each document has, to plan budgets and find those that exceed a context of 4096 tokens."""
+    return token_counts.count_tokens(documents(spark, data_dir), tokenizer_file(PIECE_BPE))
