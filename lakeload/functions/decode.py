@@ -44,3 +44,9 @@ def decode(col: str | Column, mapping: Mapping[Any, Any], default: Any = None) -
 def company(col: str | Column = LICENSE_COLUMN) -> Column:
     """Company name for a raw high-volume license code."""
     return decode(col, LICENSE_COMPANIES, UNKNOWN_COMPANY)
+
+
+def company_sql(column: str = LICENSE_COLUMN) -> str:
+    """:func:`company` as SQL text, for stored views."""
+    cases = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in LICENSE_COMPANIES.items())
+    return f"CASE {column} {cases} ELSE '{UNKNOWN_COMPANY}' END"

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload import trips
-from lakeload.functions.decode import company
+from lakeload.functions.decode import company, company_sql
 from lakeload.functions.time import month_key, with_year_month
 from lakeload.operators import sinks
 from lakeload.operators.project import select_except
 from lakeload.sources import fs
 from lakeload.sources.catalog import (
     define_view,
+    files_sql,
     insert_into,
     register_source,
     register_target,
@@ -75,10 +76,15 @@ def etl_flat(
     return decoded
 
 
+def decoded_view(spark: SparkSession, source: str, view: str, column: str = trips.LICENSE_COLUMN) -> DataFrame:
+    """Store the unify-and-decode transform as view ``view`` over all files that match ``source``, now or later."""
+    decoded = f"SELECT {company_sql(column)} AS {column}, * EXCEPT ({column})"
+    return define_view(spark, view, f"{decoded} FROM (\n{files_sql(spark, source)})")
+
+
 def etl_view_export(spark: SparkSession, source: str, view: str, target: str) -> DataFrame:
     """Store the unify-and-decode transform as view ``view``, then export it."""
-    define_view(spark, view, decode_trips(scan(spark, source, union_by_name=True)))
-    exported = spark.table(view)
+    exported = decoded_view(spark, source, view)
     sinks.write(exported, target, mode="overwrite")
     return exported
 

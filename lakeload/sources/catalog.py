@@ -1,9 +1,10 @@
-"""Names for data: source tables over file sets, typed targets, views, SQL.
+"""Names for data: stored views over file sets, typed targets, SQL.
 
-A *source table* binds a name and a declared schema to a file pattern without
-copying files. Because files may disagree on types, it is a temporary view
-over a per-schema-group scan; :func:`source_table` re-lists the pattern, so
-files that land later appear in later queries.
+A *stored view* is a query kept as text in the catalog, so every session can
+use it by name. It names a file pattern, not files: each query lists the files
+anew and sees those that have landed since. As files may disagree on types, the
+text has one branch for each stretch of files, in name order, that share a
+layout. A *source table* is such a view with declared columns.
 
 A *target table* is an unmanaged catalog table ``USING parquet`` at a
 location; inserts append files there by column position.
@@ -11,7 +12,7 @@ location; inserts append files there by column position.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from itertools import groupby, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -19,21 +20,92 @@ from pyspark.sql import types as T
 from lakeload.operators import sinks
 from lakeload.session import scoped_conf
 from lakeload.sources import fs
-from lakeload.sources.scan import scan
+from lakeload.sources.scan import FileSet, NoFilesMatched, file_set, unified_schema
+from lakeload.sources.schema import SchemaConflict
 
+#: Types that Parquet files may have where a wider one is declared.
+_READABLE = {("int", "bigint"), ("float", "double")}
 
-@dataclass(frozen=True)
-class SourceBinding:
-    pattern: str
-    schema: T.StructType
-    timestamp_digits: int | None
 
+def _name(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
 
-_SOURCES: dict[tuple[int, str], SourceBinding] = {}
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return ", ".join(f"{_name(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def _reads(layout: T.StructType, file: T.StructType) -> bool:
+    """Whether a file can be read with the columns of ``layout`` without losing any."""
+    have = {f.name.lower(): f.dataType.simpleString() for f in layout.fields}
+    return all((t := have.get(f.name.lower())) and (t == (own := f.dataType.simpleString()) or (own, t) in _READABLE) for f in file.fields)
+
+
+def layouts(files: FileSet) -> list[tuple[str, T.StructType]]:
+    """Stretches of files with one layout, in name order: each one's lowest name, cut short, and columns.
+
+    A later file belongs to the stretch in which its name falls, so a file after
+    the last one is expected to have the newest layout.
+    """
+    named = sorted((fs.base_name(path), path, group.schema) for group in files.groups for path in group.files)
+    found: list[tuple[str, T.StructType]] = []
+    before = ""
+    for name, same in groupby(named, key=lambda f: f[0]):
+        schemas = [schema for _, _, schema in same]
+        if not found or not all(_reads(found[-1][1], s) for s in schemas):
+            if not all(_reads(schemas[0], s) for s in schemas):
+                raise SchemaConflict(f"files named {name} have different layouts")
+            common = next(i for i, (a, b) in enumerate(zip_longest(before, name)) if a != b)
+            found.append((name[:common + 1], schemas[0]))
+        before = name
+    return found
+
+
+def _column(field: T.StructField, layout: T.StructType, timestamp_digits: int | None) -> str:
+    source = next((f for f in layout.fields if f.name.lower() == field.name.lower()), None)
+    kind = field.dataType.simpleString()
+    value = "NULL" if source is None else _name(source.name)
+    if source is None or source.dataType != field.dataType:
+        value = f"CAST({value} AS {kind})"
+    if source is not None and timestamp_digits is not None and timestamp_digits < 6 and kind.startswith("timestamp"):
+        value = f"{value} - make_dt_interval(0, 0, 0, extract(SECOND FROM {value}) % {10 ** -timestamp_digits:.{timestamp_digits}f})"
+    return f"{value} AS {_name(field.name)}"
+
+
+def files_sql(spark: SparkSession, pattern: str, schema: T.StructType | None = None, timestamp_digits: int | None = None) -> str:
+    """A query for the rows of all files that match ``pattern`` when it runs.
+
+    Columns are those of ``schema``, or else the files' own, unified by name.
+    The files that exist now show which layouts there are; at least one must. A
+    file that lands later with another type than its stretch makes queries fail
+    rather than return wrong values: then define the view again. The number of
+    branches grows with changes of layout, not with files.
+    """
+    pattern = fs.expand_ranges(pattern)
+    files = file_set(spark, pattern)
+    if files.unreadable:
+        raise OSError(f"unreadable Parquet files in {pattern}: {', '.join(sorted(files.unreadable))}")
+    if not files.groups:
+        raise NoFilesMatched(f"no readable Parquet file in {pattern}")
+    target, found = schema or unified_schema(files), layouts(files)
+    where = fs.join(fs.qualify(spark, fs.parent(pattern)), fs.base_name(pattern))
+    starts = [None, *(start for start, _ in found[1:]), None]
+    branches = []
+    for i, (_, layout) in enumerate(found):
+        only = "" if len(found) == 1 else f" WITH (pathGlobFilter = {_text(fs.names_glob(starts[i], starts[i + 1], fs.fixed_part(pattern)))})"
+        columns = ", ".join(_column(f, layout, timestamp_digits) for f in target.fields)
+        branches.append(f"SELECT {columns} FROM parquet.{_name(where)}{only}")
+    return "\nUNION ALL\n".join(branches)
+
+
+def define_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Store ``query`` in the catalog as view ``name``, in place of an earlier view of that name."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS\n{query}")
+    return spark.table(name)
 
 
 def register_source(
@@ -43,20 +115,8 @@ def register_source(
     schema: T.StructType,
     timestamp_digits: int | None = None,
 ) -> DataFrame:
-    """Bind ``name`` to the files matching ``pattern`` under ``schema``."""
-    _SOURCES[(id(spark), name.lower())] = SourceBinding(pattern, schema, timestamp_digits)
-    return source_table(spark, name)
-
-
-def source_table(spark: SparkSession, name: str) -> DataFrame:
-    """Re-list a source's files and return its rows (refreshing the view)."""
-    binding = _SOURCES.get((id(spark), name.lower()))
-    if binding is None:
-        return spark.table(name)
-    df = scan(spark, binding.pattern, schema=binding.schema,
-              timestamp_digits=binding.timestamp_digits)
-    df.createOrReplaceTempView(name)
-    return spark.table(name)
+    """Bind ``name`` to the files matching ``pattern`` under ``schema``, without copying them."""
+    return define_view(spark, name, files_sql(spark, pattern, schema, timestamp_digits))
 
 
 def register_target(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
@@ -93,16 +153,6 @@ def insert_into(df: DataFrame, name: str, *, target_file_bytes: int | None = Non
         df.write.insertInto(name)
 
 
-def define_view(spark: SparkSession, name: str, df: DataFrame) -> None:
-    """Name a transform as a view of this session.
-
-    The view is stored unmaterialized: each query of it re-plans the scan.
-    It is a temporary view because a stored view cannot refer to the
-    per-file-group scan that drift requires.
-    """
-    df.createOrReplaceTempView(name)
-
-
 def sql(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:
     """Run ``text`` with each keyword DataFrame bound to its name.
 

@@ -246,6 +246,35 @@ def expand_ranges(pattern: str) -> str:
     return _RANGE.sub(repl, pattern)
 
 
+def fixed_part(pattern: str) -> str:
+    """What all file names that match a pattern begin with."""
+    return re.split(r"[*?\[{\\]", base_name(pattern))[0]
+
+
+def names_glob(start: str | None, end: str | None, prefix: str = "") -> str:
+    """A glob for the file names from ``start`` up to, but not including, ``end``, by code points.
+
+    None means no bound. All names are known to begin with ``prefix``.
+    """
+    def one_of(low: int, high: int) -> str:
+        return "[" + "-".join(c if c.isalnum() else "\\" + c for c in map(chr, (low, high))) + "]*"
+
+    def plain(text: str) -> str:
+        return re.sub(r"([^\w.-])", r"\\\1", text)
+
+    start, end = max(start or prefix, prefix), end if end is None or end > prefix else prefix
+    shared = 0 if end is None else next((i for i, (a, b) in enumerate(zip(start, end)) if a != b), min(len(start), len(end)))
+    parts = [] if end is not None and end.startswith(start) else [plain(start) + "*"]
+    for i in range(len(prefix), len(start)):  # names that leave ``start`` upwards at its i-th character
+        top = ord(end[i]) - 1 if end is not None and i == shared else 0xFFFF
+        if (end is None or i >= shared) and ord(start[i]) < top:
+            parts.append(plain(start[:i]) + one_of(ord(start[i]) + 1, top))
+    if end is not None:
+        for i in range(max(len(prefix), shared + (shared < len(start))), len(end)):  # names that leave ``end`` downwards
+            parts += [plain(end[:i])] * (end[:i] >= start and i > 0) + [plain(end[:i]) + one_of(32, ord(end[i]) - 1)]
+    return parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+
+
 def copy(spark: SparkSession, src: str, dst: str) -> None:
     """Copy one file byte for byte (through Hadoop, on the calling process)."""
     jvm = _jvm(spark)
