@@ -62,7 +62,7 @@ def _writer(df: DataFrame, compression: str | None, level: int | None,
     return w
 
 
-def _staged_files(spark, staging: str) -> list[WrittenFile]:
+def staged_files(spark, staging: str) -> list[WrittenFile]:
     out = []
     root = fs.qualify(spark, staging).rstrip("/")
     top = fs.list_dir(spark, staging)
@@ -102,7 +102,7 @@ def publish(
     each folder (after files already there when appending) and ``.parquet`` is
     added unless present.
     """
-    staged = _staged_files(spark, staging)
+    staged = staged_files(spark, staging)
     by_folder: dict[str, list[WrittenFile]] = defaultdict(list)
     for f in staged:
         by_folder[f.folder].append(f)
@@ -228,12 +228,14 @@ def write(
       rows by the partition keys).
 
     Whatever replaces earlier output is written beside it first: a job that
-    fails, or fails to publish its files, leaves the earlier output as it was.
+    fails, or fails to publish its files, leaves the earlier output as it was. If
+    the driver dies while it publishes, the next write to ``path`` completes that first.
     Returns the published files when the write was staged, else None.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     spark = df.sparkSession
+    fs.finish_replacements(spark, path)
     if single_file:
         if fs.is_dir(spark, path):
             raise IsADirectoryError(f"{path} is a folder; a single-file target must be a file")
@@ -245,8 +247,7 @@ def write(
         if fs.exists(spark, path):
             if not path.endswith(".parquet"):
                 raise FileExistsError(f"{path} exists and is not a Parquet file")
-            fs.delete(spark, path, recursive=False)
-        fs.rename(spark, parts[0].path, path)
+        fs.replace(spark, path, [path] if fs.exists(spark, path) else [], [(parts[0].path, path)])
         fs.delete(spark, staging)
         return [WrittenFile(path, "", fs.base_name(path), parts[0].size)]
     if fs.exists(spark, path) and not fs.is_dir(spark, path):
@@ -292,13 +293,14 @@ def write_per_key(
     files once the key is computed (such as the column the key came from).
     """
     spark = df.sparkSession
+    fs.finish_replacements(spark, directory)
     k = F.col(key) if isinstance(key, str) else key
     keyed = df.withColumn("lakeload_file_key", k.cast("string"))
     if drop:
         keyed = keyed.drop(*drop)
     staging = fs.staging_dir(directory)
     _writer(keyed.repartition("lakeload_file_key"), compression, level, ["lakeload_file_key"], None).parquet(staging)
-    staged = _staged_files(spark, staging)
+    staged = staged_files(spark, staging)
     moves = []
     out = []
     seen = set()

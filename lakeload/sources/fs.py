@@ -7,6 +7,7 @@ credentials. Only file-level metadata ever reaches the driver.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -183,23 +184,64 @@ def dataset_entries(spark: SparkSession, target: str) -> list[str]:
             or (not e.is_dir and _DATA_FILE.search(e.name))]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    filesystem, p = _fs(spark, path)
+    out = filesystem.create(p)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, p = _fs(spark, path)
+    stream = filesystem.open(p)
+    text = _jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
+_PLAN, _DONE = "_plan.json", "_done.json"
+
+
 def replace(spark: SparkSession, target: str, old: list[str], moves: list[tuple[str, str]]) -> None:
     """Put new files in the place of ``old`` ones, or leave everything as it was.
 
     The old entries are moved aside first and deleted once all ``moves`` are
-    done. If a move fails, new files that have arrived are taken away again and
-    the old ones return.
+    done. If a move fails, the new files that have arrived go back and the old
+    ones return. What is to be moved is written down before, so that
+    :func:`finish_replacements` can complete the work of a driver that died.
     """
     aside = staging_dir(target, "replaced")
     kept = [(path, join(aside, str(i))) for i, path in enumerate(old)]
+    write_text(spark, join(aside, _PLAN), json.dumps({"aside": kept, "moves": moves}))
     try:
         rename_many(spark, kept)
         rename_many(spark, moves)
     except Exception:
-        delete_many(spark, [new for source, new in moves if not exists(spark, source) and exists(spark, new)])
+        rename_many(spark, [(new, source) for source, new in moves if not exists(spark, source) and exists(spark, new)])
         rename_many(spark, [(b, a) for a, b in kept if exists(spark, b)])
+        delete(spark, aside)  # not reached if the old files could not return: then they stay there
         raise
-    delete(spark, aside)  # after a failure to restore, the old files stay there
+    rename(spark, join(aside, _PLAN), join(aside, _DONE))
+    delete(spark, aside)
+
+
+def finish_replacements(spark: SparkSession, target: str) -> int:
+    """Complete what an earlier run began to replace in ``target`` when its driver died; returns how often.
+
+    All new files were complete by then, so the remaining ones are moved in. The
+    files that they replace stay in the hidden folder beside the target. Only one
+    run at a time may write to a target.
+    """
+    begun = [e.path for e in list_dir(spark, parent(target)) if e.is_dir and e.name.startswith(f".{base_name(target)}-replaced-")
+             and exists(spark, join(e.path, _PLAN))]
+    for aside in begun:
+        plan = json.loads(read_text(spark, join(aside, _PLAN)))
+        rename_many(spark, [(a, b) for a, b in plan["aside"] if exists(spark, a) and not exists(spark, b)])
+        rename_many(spark, [(source, new) for source, new in plan["moves"] if exists(spark, source)])
+        rename(spark, join(aside, _PLAN), join(aside, _DONE))
+    return len(begun)
 
 
 def parent(path: str) -> str:
