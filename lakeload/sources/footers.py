@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lakeload.sources.stores import Stores
+
 FOOTER_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType(), False),
@@ -25,51 +27,20 @@ FOOTER_SCHEMA = T.StructType(
 )
 
 
-def _open(uri: str):
-    """Open a URI for reading with PyArrow's file systems."""
-    from pyarrow import fs as pafs
-
-    if uri.startswith("file:"):
-        local = uri[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem().open_input_file(local)
-    if uri.startswith(("s3a://", "s3n://")):
-        uri = "s3://" + uri.split("://", 1)[1]
-    filesystem, path = pafs.FileSystem.from_uri(uri)
-    return filesystem.open_input_file(path)
-
-
-def _footer(uri: str) -> tuple[int | None, str | None, str | None]:
+def _footer(stores: Stores, uri: str) -> tuple[int | None, str | None, str | None]:
     import pyarrow.parquet as pq
 
     try:
-        with _open(uri) as f:
+        filesystem, path = stores.filesystem(uri)
+        with filesystem.open_input_file(path) as f:
             meta = pq.ParquetFile(f).metadata
             # Digest of the Parquet physical and logical types (the first
             # line of the text form names the Python object, so it is left
             # out); a digest keeps per-file metadata small on the driver.
             text = str(meta.schema).split("\n", 1)[-1]
-            fingerprint = hashlib.sha1(text.encode()).hexdigest()
-            return int(meta.num_rows), fingerprint, None
+            return int(meta.num_rows), hashlib.sha1(text.encode()).hexdigest(), None
     except Exception as exc:  # a corrupt, empty or unreadable file
-        return None, None, f"{type(exc).__name__}: {exc}"[:2000]
-
-
-def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column(0).to_pylist()
-        rows, prints, errors = [], [], []
-        for p in paths:
-            n, fp, err = _footer(p)
-            rows.append(n)
-            prints.append(fp)
-            errors.append(err)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(rows, pa.int64()),
-             pa.array(prints, pa.string()), pa.array(errors, pa.string())],
-            names=["path", "num_rows", "fingerprint", "error"],
-        )
+        return None, None, f"{type(exc).__name__}: {exc}"
 
 
 def read_footers(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -78,8 +49,16 @@ def read_footers(spark: SparkSession, paths: list[str]) -> DataFrame:
     ``error`` is set (and the others NULL) for files that are not readable
     Parquet, such as zero-byte or truncated files.
     """
+    stores = Stores.of(spark)
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(p, *_footer(stores, p)) for p in batch.column(0).to_pylist()]
+            kinds = (pa.string(), pa.int64(), pa.string(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=FOOTER_SCHEMA.names)
+
     paths_df = spark.createDataFrame([(p,) for p in paths], "path string")
     slices = max(1, min(len(paths), spark.sparkContext.defaultParallelism * 2))
     if slices > 1:
         paths_df = paths_df.repartition(slices)
-    return paths_df.mapInArrow(_read_footers, FOOTER_SCHEMA)
+    return paths_df.mapInArrow(footers, FOOTER_SCHEMA)
