@@ -23,14 +23,15 @@ Modes:
 
 from __future__ import annotations
 
-import math
 import re
 from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lakeload.operators import sizing
 from lakeload.session import scoped_conf
 from lakeload.sources import fs
 
@@ -95,14 +96,15 @@ def publish(
     target: str,
     mode: str,
     filename: str | None = None,
+    staged: list[WrittenFile] | None = None,
 ) -> list[WrittenFile]:
     """Move staged files into ``target`` according to ``mode``.
 
     ``filename`` is a template such as ``part_{i}``: ``{i}`` counts from 0 in
     each folder (after files already there when appending) and ``.parquet`` is
-    added unless present.
+    added unless present. ``staged`` names the files if not all of them count.
     """
-    staged = staged_files(spark, staging)
+    staged = staged_files(spark, staging) if staged is None else staged
     by_folder: dict[str, list[WrittenFile]] = defaultdict(list)
     for f in staged:
         by_folder[f.folder].append(f)
@@ -165,42 +167,22 @@ def publish(
     return published
 
 
-def estimate_row_bytes(df: DataFrame, staging: str, compression: str | None,
-                       level: int | None, sample_rows: int) -> float:
-    """Encoded bytes per row, from a sample written with the target codec."""
-    sample = df.limit(sample_rows)
-    _writer(sample.coalesce(1), compression, level, None, None).parquet(staging)
-    files = fs.list_files(sample.sparkSession, staging)
-    size = sum(f.size for f in files)
-    rows = sample.sparkSession.read.parquet(staging).count()
-    fs.delete(sample.sparkSession, staging)
-    return size / rows if rows else 0.0
-
-
-def size_rolling(df: DataFrame, path: str, target_file_bytes: int, compression: str | None,
-                 level: int | None, sample_rows: int = 20_000) -> tuple[int | None, DataFrame]:
-    """Rows per file for a byte target, and ``df`` spread over enough writers.
-
-    Bytes per row come from a sample written with the target codec. Encoding
-    gets denser as files grow, so when the first estimate says a target
-    file holds far more or far fewer rows than the sample, a second sample
-    of about one target file's rows (at most a million) refines it. The row
-    count (a cheap pass over Parquet input) sets the number of writers so
-    that each fills whole files; ``coalesce`` narrows without a shuffle.
-    """
-    bpr = estimate_row_bytes(df, fs.staging_dir(path, "sample"), compression, level, sample_rows)
-    if bpr <= 0:
-        return None, df
-    rows_per_file = max(1, int(target_file_bytes / bpr))
-    if rows_per_file > 2 * sample_rows or rows_per_file < sample_rows // 2:
-        refined = estimate_row_bytes(df, fs.staging_dir(path, "sample"), compression, level,
-                                     min(max(rows_per_file, 1000), 1_000_000))
-        if refined > 0:
-            rows_per_file = max(1, int(target_file_bytes / refined))
-    writers = max(1, math.ceil(df.count() / rows_per_file))
-    if writers < df.rdd.getNumPartitions():
-        df = df.coalesce(writers)
-    return rows_per_file, df
+def write_near_size(df: DataFrame, staging: str, target_bytes: int, compression: str | None, level: int | None,
+                    partition_by: list[str] | None) -> list[WrittenFile]:
+    """Write ``df`` into folders that begin with ``staging``, in files near a size; see :mod:`lakeload.operators.sizing`."""
+    spark = df.sparkSession
+    max_records, df = sizing.first_guess(df, target_bytes)
+    _writer(df, compression, level, partition_by, max_records).parquet(staging)
+    first = {f.path: f for f in staged_files(spark, staging)}
+    inside = T.StructType([f for f in df.schema.fields if f.name not in (partition_by or [])])
+    rows = spark.read.schema(inside).option("recursiveFileLookup", "true").parquet(staging)
+    files = [f._replace(group=first[f.path].folder) for f in sizing.sized_files(rows)]
+    fitted = sizing.fit_sizes(spark, files, target_bytes, inside, staging,
+                              lambda again, folder: _writer(again, compression, level, [sizing.NEW_FILE], None).parquet(folder))
+    if not fitted:  # no rows: one of the empty files keeps the schema
+        return list(first.values())[:1]
+    # New files of different folders may have the same name.
+    return [first.get(f.path) or WrittenFile(f.path, f.group, f"part-{i:05d}-{fs.base_name(f.path)}", f.size) for i, f in enumerate(sorted(fitted, key=lambda f: f.path))]
 
 
 def write(
@@ -223,7 +205,8 @@ def write(
     * ``filename``: name files from a template with a per-folder counter;
     * ``single_file``: exactly one file at ``path`` (one task writes it all,
       so use it only where one file is the point);
-    * ``target_file_bytes``: roll files over near this size;
+    * ``target_file_bytes``: files of at most 1.25 times this size, and in each
+      folder at most one of less than half of it;
     * ``files_per_partition=1``: one file per partition folder (shuffles
       rows by the partition keys).
 
@@ -253,23 +236,25 @@ def write(
     if fs.exists(spark, path) and not fs.is_dir(spark, path):
         raise NotADirectoryError(f"{path} is a file; the target must be a folder")
 
-    max_records = None
-    if target_file_bytes:
-        max_records, df = size_rolling(df, path, target_file_bytes, compression, level)
     if files_per_partition == 1 and partition_by:
         df = df.repartition(*[F.col(c) for c in partition_by])
 
-    staged = filename is not None or mode not in ("append", "error")
+    staged = filename is not None or target_file_bytes or mode not in ("append", "error")
     # Input clustered by month reaches few partitions per task: keeping a
     # handful of files open avoids sorting every task's rows by the keys.
     writers_conf = {"spark.sql.maxConcurrentOutputFileWriters": "16"} if partition_by else {}
     with scoped_conf(spark, writers_conf):
         if not staged:
-            w = _writer(df, compression, level, partition_by, max_records)
+            w = _writer(df, compression, level, partition_by, None)
             w.mode("append" if mode == "append" else "errorifexists").parquet(path)
             return None
         staging = fs.staging_dir(path)
-        _writer(df, compression, level, partition_by, max_records).parquet(staging)
+        if target_file_bytes:
+            files = write_near_size(df, staging, target_file_bytes, compression, level, partition_by)
+            published = publish(spark, staging, path, mode, filename, files)
+            fs.delete_many(spark, [e.path for e in fs.list_dir(spark, fs.parent(path)) if e.name.startswith(fs.base_name(staging))])
+            return published
+        _writer(df, compression, level, partition_by, None).parquet(staging)
     return publish(spark, staging, path, mode, filename)
 
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import math
+import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload import trips
-from lakeload.operators import sinks
+from lakeload.operators import sinks, sizing
 from lakeload.plans.etl import partitioned_trips, read_partitioned
 from lakeload.sources import fs
-from lakeload.sources.footers import read_footers
+from lakeload.sources.catalog import move_partition
 from lakeload.sources.scan import scan
 
 
@@ -66,68 +67,46 @@ def reconcile_partition_counts(inputs: DataFrame, output_path: str, output_schem
                          out.alias("output_rows"), (inp == out).alias("matched"))
 
 
-def compact_partitions(spark: SparkSession, path: str, schema: T.StructType, target_bytes: int,
-                       min_files: int = 2, filename: str = "part-{i}") -> DataFrame:
-    """Rewrite partitions holding many small files into files near ``target_bytes``.
+def compact_partitions(spark: SparkSession, table: str, target_bytes: int, *, compression: str = "zstd", level: int | None = 6) -> DataFrame:
+    """Rewrite partitions of ``table`` whose files are too small or too large into files near ``target_bytes``.
 
-    A partition qualifies when it holds at least ``min_files`` files below
-    half the target. Row counts come from the existing files' footers and
-    bytes per row from a sample written with the output codec. Rows of a
-    partition are spread over ``ceil(rows / rows_per_file)`` hash buckets so
-    a large partition is rewritten by many tasks; every writer rolls files
-    at the row count matching the target. Each rewritten partition is built in a hidden folder and swapped
-    in by folder rename, so readers see either the old or the new files.
-    Returns ``year, month, rows, files`` per partition after compaction.
+    Afterwards each partition has files of at most 1.25 times the target and at
+    most one below half of it. The table is one of
+    :func:`lakeload.sources.catalog.register_partitioned`. New files are complete
+    before the catalog points the partition to their folder, so a query reads
+    either the earlier files or the new ones. The earlier files stay, for queries
+    that still use them; add later rows through the table's name.
+
+    Returns one row per partition: its columns, ``rows``, ``files``, and in
+    ``replaced`` the folder that can be deleted, or NULL if nothing changed.
     """
-    files = fs.list_files(spark, path)
-    root = fs.qualify(spark, path).rstrip("/")
-    info: dict[str, list[fs.FileInfo]] = {}
-    for f in files:
-        folder = f.path[len(root) + 1:].rsplit("/", 1)[0]
-        info.setdefault(folder, []).append(f)
-    small = {k: v for k, v in info.items()
-             if len(v) >= min_files and sum(1 for f in v if f.size < target_bytes / 2) >= min_files}
-    if small:
-        paths = [f.path for v in small.values() for f in v]
-        rows = {r.path: r.num_rows for r in read_footers(spark, paths).collect()}
-        data = spark.read.schema(T.StructType(
-            list(schema.fields) + [T.StructField("year", T.IntegerType()),
-                                   T.StructField("month", T.IntegerType())])
-        ).option("basePath", path).parquet(*paths)
-        # Small files carry more footer than data, so their sizes overstate
-        # the bytes per row of the compacted files: measure on a sample.
-        total_rows = sum(n or 0 for n in rows.values())
-        bpr = sinks.estimate_row_bytes(data, fs.staging_dir(path, "sample"), "zstd", 6,
-                                       max(1, min(total_rows, 200_000)))
-        rows_per_file = max(1, int(target_bytes / bpr)) if bpr else None
-        plan = []
-        for folder, fl in small.items():
-            n = sum(rows.get(f.path) or 0 for f in fl)
-            plan.append((folder, max(1, math.ceil(n / rows_per_file)) if rows_per_file else 1))
-        buckets = spark.createDataFrame(plan, "folder string, n_buckets int")
-        data = data.withColumn("folder", F.regexp_extract(
-            F.col("_metadata.file_path"), r"/((year=[^/]*)/(month=[^/]*))/[^/]*$", 1))
-        data = data.join(F.broadcast(buckets), "folder")
-        data = data.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in schema.names]),
-                                                F.col("n_buckets")))
-        data = data.repartition("year", "month", "bucket").drop("folder", "n_buckets", "bucket")
-        staging = fs.staging_dir(path, "compact")
-        sinks._writer(data, "zstd", 6, ["year", "month"], rows_per_file).parquet(staging)
-        sroot = fs.qualify(spark, staging).rstrip("/")
-        for folder in small:
-            new_dir = fs.join(sroot, folder)
-            ordered = sorted(fs.list_dir(spark, new_dir), key=lambda e: e.name)
-            for i, e in enumerate(x for x in ordered if x.name.endswith(".parquet")):
-                fs.rename(spark, e.path, fs.join(new_dir, filename.replace("{i}", str(i)) + ".parquet"))
-            old_dir = fs.join(root, folder)
-            retired = fs.join(fs.parent(old_dir), "." + fs.base_name(old_dir) + "-old")
-            fs.rename(spark, old_dir, retired)
-            fs.rename(spark, new_dir, old_dir)
-            fs.delete(spark, retired)
-        fs.delete(spark, staging)
-    out = read_partitioned(spark, path, schema).withColumn("f", F.col("_metadata.file_path"))
-    return out.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"),
-                                            F.countDistinct("f").alias("files"))
+    keys = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    rows = spark.table(table)
+    inside = T.StructType([f for f in rows.schema.fields if f.name not in keys])
+    files = sizing.sized_files(rows, *keys)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first().data_type
+    version = fs.join(location, f"_compacted-{uuid.uuid4().hex[:12]}")
+
+    def write(again: DataFrame, folder: str) -> None:
+        (again.write.partitionBy(sizing.NEW_FILE).option("compression", compression)
+         .option(f"parquet.compression.codec.{compression}.level", str(level or 0)).parquet(folder))
+
+    earlier = {f.path: f for f in files}
+    new: dict[tuple, list[sizing.SizedFile]] = {}
+    for f in sizing.fit_sizes(spark, files, target_bytes, inside, fs.join(version, "_staging"), write, whole_groups=True):
+        if f.path not in earlier:
+            new.setdefault(f.group, []).append(f)
+    replaced = {f.group: fs.parent(f.path) for f in files if f.group in new}
+    folders = {values: fs.join(version, *(f"{k}={sinks.NULL_PARTITION if v is None else v}" for k, v in zip(keys, values))) for values in new}
+    fs.rename_many(spark, [(f.path, fs.join(folders[values], f"part-{i:05d}.parquet")) for values, some in new.items() for i, f in enumerate(some)])
+    for values, folder in folders.items():
+        move_partition(spark, table, dict(zip(keys, values)), folder)
+    fs.delete_many(spark, [e.path for e in fs.list_dir(spark, version) if e.name.startswith("_staging")])
+    found = spark.table(table).groupBy(*keys).agg(F.count("*").alias("rows"), F.countDistinct("_metadata.file_path").alias("files"))
+    kinds = T.StructType([*(rows.schema[k] for k in keys), T.StructField("replaced", T.StringType())])
+    moved = spark.createDataFrame([(*values, folder) for values, folder in replaced.items()], kinds).withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    return found.join(moved, same, "left").select(*keys, "rows", "files", "replaced")
 
 
 def partition_file_sizes(spark: SparkSession, path: str) -> DataFrame:

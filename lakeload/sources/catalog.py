@@ -15,10 +15,10 @@ from __future__ import annotations
 from itertools import groupby, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.operators import sinks
-from lakeload.session import scoped_conf
 from lakeload.sources import fs
 from lakeload.sources.scan import FileSet, NoFilesMatched, file_set, unified_schema
 from lakeload.sources.schema import SchemaConflict
@@ -128,29 +128,48 @@ def register_target(spark: SparkSession, name: str, location: str, schema: T.Str
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"{name} is a managed table and holds data of its own")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION {_text(location)}")
+
+
+def register_partitioned(spark: SparkSession, name: str, location: str, schema: T.StructType, partition_by: list[str]) -> None:
+    """Declare table ``name`` over a layout of ``key=value`` folders at ``location``, with the partitions there are now.
+
+    ``schema`` includes the ``partition_by`` columns. Queries by name read each
+    partition from where the catalog says, so it can be exchanged in one step.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table and holds data of its own")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    keys = ", ".join(map(_name, partition_by))
+    spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet PARTITIONED BY ({keys}) LOCATION {_text(location)}")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
+def move_partition(spark: SparkSession, name: str, values: dict[str, object], location: str) -> None:
+    """Let queries read a partition of table ``name`` from another folder from now on."""
+    spec = ", ".join(f"{_name(k)} = {'NULL' if v is None else _text(str(v))}" for k, v in values.items())
+    spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {_text(location)}")
 
 
 def insert_into(df: DataFrame, name: str, *, target_file_bytes: int | None = None) -> None:
     """Append ``df`` to table ``name`` by column position.
 
-    With ``target_file_bytes`` the inserted files roll over near that size:
-    rows per file come from a sample written with the table's codec, and the
-    rows are spread over just enough writers to fill files.
+    With ``target_file_bytes`` the files come out near that size. That needs an
+    unpartitioned table at a location of its own.
     """
     spark = df.sparkSession
     if not target_file_bytes:
         df.write.insertInto(name)
         return
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()
-    if location is None:
-        raise ValueError(f"table {name} has no location")
-    rows_per_file, df = sinks.size_rolling(df, location.data_type, target_file_bytes, None, None)
-    if rows_per_file:
-        with scoped_conf(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
-            df.write.insertInto(name)
-    else:
-        df.write.insertInto(name)
+    columns = spark.table(name).schema.fields
+    if location is None or any(c.isPartition for c in spark.catalog.listColumns(name)):
+        raise ValueError(f"{name} is no unpartitioned table with a location")
+    if len(columns) != len(df.columns):
+        raise ValueError(f"{name} has {len(columns)} columns, not {len(df.columns)}")
+    placed = df.toDF(*(c.name for c in columns)).select(*(F.col(_name(c.name)).cast(c.dataType) for c in columns))
+    sinks.write(placed, location.data_type, mode="append", target_file_bytes=target_file_bytes)
+    spark.catalog.refreshTable(name)
 
 
 def sql(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:

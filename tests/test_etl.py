@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeload import trips
 from lakeload.plans import etl, layout
-from lakeload.sources import fs
+from lakeload.sources import catalog, fs
 from lakeload.sources.scan import scan
 from lakeload.streaming import incremental
 from tests.helpers import NEW, NEW_ROWS, drifted_folder, expected_unified, write_file
@@ -108,8 +108,9 @@ def test_reconcile_and_compact(spark, work, drifted):
     sinks.write(df.repartition(6), out, partition_by=["year", "month"])
     schema = rows.schema
     before = Counter(tuple(r) for r in etl.read_partitioned(spark, out, schema).collect())
-    report = layout.compact_partitions(spark, out, schema, target_bytes=1 << 20).collect()
-    after = Counter(tuple(r) for r in etl.read_partitioned(spark, out, schema).collect())
+    catalog.register_partitioned(spark, "compacted_trips", out, df.schema, ["year", "month"])
+    report = layout.compact_partitions(spark, "compacted_trips", target_bytes=1 << 20).collect()
+    after = Counter(tuple(r) for r in spark.table("compacted_trips").collect())
     assert before == after
     assert all(r.files == 1 for r in report)
     check = layout.reconcile_partition_counts(rows, out, schema).collect()
