@@ -218,7 +218,7 @@ def write(
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     spark = df.sparkSession
-    fs.finish_replacements(spark, path)
+    fs.finish_replacement(spark, path)
     if single_file:
         if fs.is_dir(spark, path):
             raise IsADirectoryError(f"{path} is a folder; a single-file target must be a file")
@@ -278,7 +278,7 @@ def write_per_key(
     files once the key is computed (such as the column the key came from).
     """
     spark = df.sparkSession
-    fs.finish_replacements(spark, directory)
+    fs.finish_replacement(spark, directory)
     k = F.col(key) if isinstance(key, str) else key
     keyed = df.withColumn("lakeload_file_key", k.cast("string"))
     if drop:

@@ -50,7 +50,7 @@ def sync_partitioned(spark: SparkSession, source: str, target: str, *, schema: T
     fails leaves the earlier load as it was; one whose driver dies while files
     move is completed by the next. Only file-level facts pass through the driver.
     """
-    fs.finish_replacements(spark, target)
+    fs.finish_replacement(spark, target)
     now = {f.name: f for f in list_files(spark, source, must_match=False)}
     outputs: dict[str, list[str]] = {}
     versions: dict[str, tuple[int, int]] = {}

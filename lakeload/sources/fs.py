@@ -201,7 +201,9 @@ def read_text(spark: SparkSession, path: str) -> str:
     return text
 
 
-_PLAN, _DONE = "_plan.json", "_done.json"
+def _plan_of(target: str) -> str:
+    """Where the plan of a replacement in ``target`` lies while it is under way."""
+    return join(parent(target), f".{base_name(target)}-replacing.json")
 
 
 def replace(spark: SparkSession, target: str, old: list[str], moves: list[tuple[str, str]]) -> None:
@@ -210,38 +212,38 @@ def replace(spark: SparkSession, target: str, old: list[str], moves: list[tuple[
     The old entries are moved aside first and deleted once all ``moves`` are
     done. If a move fails, the new files that have arrived go back and the old
     ones return. What is to be moved is written down before, so that
-    :func:`finish_replacements` can complete the work of a driver that died.
+    :func:`finish_replacement` can complete the work of a driver that died.
     """
-    aside = staging_dir(target, "replaced")
+    aside, plan = staging_dir(target, "replaced"), _plan_of(target)
     kept = [(path, join(aside, str(i))) for i, path in enumerate(old)]
-    write_text(spark, join(aside, _PLAN), json.dumps({"aside": kept, "moves": moves}))
+    write_text(spark, plan, json.dumps({"folder": aside, "aside": kept, "moves": moves}))
     try:
         rename_many(spark, kept)
         rename_many(spark, moves)
     except Exception:
         rename_many(spark, [(new, source) for source, new in moves if not exists(spark, source) and exists(spark, new)])
         rename_many(spark, [(b, a) for a, b in kept if exists(spark, b)])
-        delete(spark, aside)  # not reached if the old files could not return: then they stay there
+        delete(spark, plan)  # not reached if the old files could not return: the next run then completes the work
+        delete(spark, aside)
         raise
-    rename(spark, join(aside, _PLAN), join(aside, _DONE))
+    delete(spark, plan)
     delete(spark, aside)
 
 
-def finish_replacements(spark: SparkSession, target: str) -> int:
-    """Complete what an earlier run began to replace in ``target`` when its driver died; returns how often.
+def finish_replacement(spark: SparkSession, target: str) -> bool:
+    """Complete what an earlier run began to replace in ``target`` when its driver died; returns whether there was anything.
 
     All new files were complete by then, so the remaining ones are moved in. The
     files that they replace stay in the hidden folder beside the target. Only one
     run at a time may write to a target.
     """
-    begun = [e.path for e in list_dir(spark, parent(target)) if e.is_dir and e.name.startswith(f".{base_name(target)}-replaced-")
-             and exists(spark, join(e.path, _PLAN))]
-    for aside in begun:
-        plan = json.loads(read_text(spark, join(aside, _PLAN)))
-        rename_many(spark, [(a, b) for a, b in plan["aside"] if exists(spark, a) and not exists(spark, b)])
-        rename_many(spark, [(source, new) for source, new in plan["moves"] if exists(spark, source)])
-        rename(spark, join(aside, _PLAN), join(aside, _DONE))
-    return len(begun)
+    if not exists(spark, _plan_of(target)):
+        return False
+    plan = json.loads(read_text(spark, _plan_of(target)))
+    rename_many(spark, [(a, b) for a, b in plan["aside"] if exists(spark, a) and not exists(spark, b)])
+    rename_many(spark, [(source, new) for source, new in plan["moves"] if exists(spark, source)])
+    rename(spark, _plan_of(target), join(plan["folder"], "_done.json"))
+    return True
 
 
 def parent(path: str) -> str:

@@ -6,14 +6,15 @@ Two shapes:
   disagree on types, and a file stream has one physical schema, so the
   stream carries only the paths of new files (``binaryFile`` with the
   content pruned); each micro-batch scans its files per schema group,
-  converts them to the unified schema and writes them under names keyed by
-  the batch id. A replayed batch rewrites exactly its own files, so the
-  sink holds every row once across restarts.
+  converts them to the unified schema and writes them to a folder of its own.
+  A replayed batch replaces exactly that folder, so the sink holds every row
+  once across restarts, and no trigger looks at what earlier ones wrote.
 * The running aggregates read only columns whose type every file shares
   (the raw license code, the pickup time, the file name), so they are plain
   streaming aggregations with checkpointed state. State is bounded by the
-  number of groups (codes, company-hours, files), never by rows; each
-  trigger replaces the small result table.
+  number of groups (codes, company-hours, files), never by rows. Results that
+  grow with time are kept by month, and a trigger merges the groups that
+  changed into their months; all other months stay as they are.
 
 Progress lives in the checkpoint folder: a restart picks up only files not
 yet processed. ``trigger_once`` runs everything available and stops, for
@@ -22,13 +23,14 @@ scheduled catch-up runs; otherwise a trigger fires every ``interval``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeload import trips
 from lakeload.functions.decode import company
+from lakeload.functions.time import file_month, month_key
 from lakeload.operators import sinks
 from lakeload.plans.etl import decode_trips
 from lakeload.sources import fs
@@ -36,6 +38,8 @@ from lakeload.sources.scan import scan
 
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+#: Folders of a batch and of a month in the outputs.
+_BATCH, _MONTH = "lakeload_batch", "lakeload_month"
 
 
 def _start(writer, checkpoint: str, interval: str | None, trigger_once: bool) -> StreamingQuery:
@@ -71,17 +75,47 @@ def stream_etl(
         if not files:
             return
         rows = transform(scan(spark, files, schema=schema))
-        sinks.write(rows, sink, mode="overwrite_template", filename=f"batch-{batch_id}-{{i}}")
+        sinks.write(rows, fs.join(sink, f"{_BATCH}={batch_id}"))
 
     return _start(paths.writeStream.foreachBatch(publish), checkpoint, interval, trigger_once)
 
 
 def _replace_result(result: str):
+    """For results of a few rows: each trigger writes all of them."""
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write(batch.coalesce(1), result, mode="overwrite")
     return write
 
 
+def _merge_result(result: str, keys: list[str], month: Column):
+    """For results that grow: each trigger replaces changed groups, in the months that they belong to.
+
+    A batch holds the present values of these groups, so merging it twice
+    changes nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.withColumn(_MONTH, F.coalesce(month, F.lit("none"))).persist()  # used three times, computed once
+        try:
+            months = [r[0] for r in changed.select(_MONTH).distinct().collect()]  # one row for each month that changed
+            folders = [fs.join(result, f"{_MONTH}={m}") for m in months]
+            there = [folder for folder in folders if fs.exists(spark, folder)]
+            rows = changed
+            if there:
+                earlier = spark.read.schema(changed.schema).option("basePath", result).parquet(*there)
+                rows = earlier.join(changed, keys, "left_anti").select(*changed.columns).union(changed)
+            if months:
+                sinks.write(rows.repartition(_MONTH), result, mode="overwrite_partitions", partition_by=[_MONTH])
+        finally:
+            changed.unpersist()
+    return write
+
+
+def read_result(spark: SparkSession, result: str) -> DataFrame:
+    """The present state of a running aggregate."""
+    return spark.read.parquet(result).drop(_MONTH)
+
+
 def _typed_stream(spark: SparkSession, landing: str, glob: str, columns: str) -> DataFrame:
     return (spark.readStream.schema(columns).option("pathGlobFilter", glob).parquet(landing))
 
@@ -111,7 +145,8 @@ def stream_trips_per_hour(spark: SparkSession, landing: str, result: str, checkp
               .groupBy(company(trips.LICENSE_COLUMN).alias("company"), F.window(pickup, "1 hour"))
               .agg(F.count(F.lit(1)).alias("trips"))
               .select("company", F.col("window.start").alias("window_start"), "trips"))
-    writer = hourly.writeStream.outputMode("complete").foreachBatch(_replace_result(result))
+    merge = _merge_result(result, ["company", "window_start"], month_key("window_start"))
+    writer = hourly.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, checkpoint, interval, trigger_once)
 
 
@@ -122,7 +157,8 @@ def stream_rows_per_file(spark: SparkSession, landing: str, result: str, checkpo
     rows = _typed_stream(spark, landing, glob, f"{trips.LICENSE_COLUMN} string")
     per_file = rows.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
         F.count(F.lit(1)).alias("rows"))
-    writer = per_file.writeStream.outputMode("complete").foreachBatch(_replace_result(result))
+    merge = _merge_result(result, ["file_name"], file_month("file_name"))
+    writer = per_file.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, checkpoint, interval, trigger_once)
 
 
@@ -130,4 +166,4 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType = trips.UNIFI
     """The rows an incremental load has published so far."""
     if not fs.exists(spark, sink):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink)
+    return spark.read.schema(schema).parquet(sink).drop(_BATCH)

@@ -84,7 +84,7 @@ def test_next_run_completes_a_replacement_that_was_cut_off(spark, work, monkeypa
     with pytest.raises(SystemExit):
         sinks.write(spark.range(5).repartition(3), out, filename="part_{i}")
     monkeypatch.undo()
-    assert fs.finish_replacements(spark, out) == 1 and fs.finish_replacements(spark, out) == 0
+    assert fs.finish_replacement(spark, out) and not fs.finish_replacement(spark, out)
     assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(5))
     sinks.write(spark.range(7), out)
     assert spark.read.parquet(out).count() == 7
