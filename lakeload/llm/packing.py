@@ -15,6 +15,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ END_ID = 1
 #: Distinct words whose ids a worker remembers.
 REMEMBERED = 500_000
 #: Marks that the tokeniser never joins with a letter before them.
-MARKS = ".,;:!?#*$%&"
+MARKS = b".,;:!?#*$%&"
 
 
 class WordTokenizer:
@@ -51,25 +52,25 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each UTF-8 text."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, words = self.known, [t.split() for t in texts]
-        self._learn({w for ws in words for w in ws if w not in known})
-        return [b"".join([known[w] for w in ws]) for ws in words]
-
-    def _learn(self, new: set[bytes]) -> None:
-        parts = {}
-        for word in new:
-            text = word.decode()
-            stem = text.rstrip(MARKS)
-            cut = len(stem) if stem and stem[-1].isalpha() else len(text)
-            parts[word] = (text[:cut].encode(), text[cut:].encode())
-        missing = [p for p in {p for pair in parts.values() for p in pair} if p not in self.known]
-        letters = [p for p in missing if p.decode().isalpha()]
-        for i in range(0, len(letters), 64):
-            self._learn_together(letters[i:i + 64])
-        self.known.update((p, self._ids(p).tobytes()) for p in missing if p not in self.known)
-        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in parts.items())
+        if len(self.known) > REMEMBERED:  # the frequent words were learned first
+            self.known = dict(islice(self.known.items(), REMEMBERED // 4))
+        words = [t.split() for t in texts]
+        self._learn(list(set(chain.from_iterable(words)).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Letters and the marks behind them are encoded apart, as many words differ in marks only."""
+        known, stems = self.known, [w.rstrip(MARKS) for w in new]
+        plain = [t.isalpha() for t in b" ".join(stems).decode().split(" ")]
+        letters = list({s for s, ok in zip(stems, plain) if ok}.difference(known))
+        for i in range(0, len(letters), 256):
+            self._learn_together(letters[i:i + 256])
+        for word, stem, ok in zip(new, stems, plain):
+            if word not in known:
+                marks = word[len(stem):]
+                if ok and marks not in known:
+                    known[marks] = self._ids(marks).tobytes()
+                known[word] = known[stem] + known[marks] if ok else self._ids(word).tobytes()
 
     def _ids(self, text: bytes) -> np.ndarray:
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
@@ -81,6 +82,8 @@ class WordTokenizer:
         if len(ends) == len(words):
             ids, ends = ids.tobytes(), (4 * ends).tolist()
             self.known.update((w, ids[i:j]) for w, i, j in zip(words, [0, *ends], ends))
+        else:
+            self.known.update((w, self._ids(w).tobytes()) for w in words)
 
 
 @cache
