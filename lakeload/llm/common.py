@@ -33,9 +33,9 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
-def unit_hash(key: Column, seed: int) -> Column:
+def unit_hash(key: Column, seed: int | Column) -> Column:
     """A number in [0, 1) that depends only on ``key`` and ``seed``."""
-    return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return F.shiftrightunsigned(F.xxhash64(key, seed if isinstance(seed, Column) else F.lit(seed)), 11) / F.lit(float(1 << 53))
 
 
 def keep_rows(docs: DataFrame, key: dict[str, Column], kept: DataFrame) -> DataFrame:

@@ -127,7 +127,9 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000, unlabelled: i
     """
     rows = max(1, docs.count())
     ids = labelled_sample(labels, "quality", per_class, 9)
-    keyed = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    # Only these columns, under names of their own: others may be called like those added here.
+    own = ("_text", "_source", "_lang")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *(F.col(c).alias(name) for c, name in zip(columns, own)))
     known = keyed.join(F.broadcast(ids), "doc_id")
     others = (keyed.filter(unit_hash(F.col("doc_id"), 13) < unlabelled / rows)
               .join(labels.select(F.col("doc_id").cast("long").alias("doc_id")), "doc_id", "left_anti").withColumn("label", F.lit(-1)))
@@ -136,7 +138,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000, unlabelled: i
     def features(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> pd.Series:
         return pd.Series(list(np.hstack(_matrices(texts, sources, langs)))) if len(texts) else pd.Series([], dtype=object)
 
-    drawn = [f.select("doc_id", "label", _features(f, features, columns).alias("x")) for f in (known, others)]
+    drawn = [f.select("doc_id", "label", _features(f, features, own).alias("x")) for f in (known, others)]
     found = sorted(drawn[0].union(drawn[1]).collect(), key=lambda r: (xxhash.xxh64_intdigest(str(r.doc_id)), r.label, r.x))
     if not {0, 1} <= {r.label for r in found}:
         return None

@@ -46,6 +46,13 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == {r.doc_id: r.copies for r in plan if r.copies}
 
 
+def test_small_sources_come_near_their_targets_too(spark):
+    rows = [(i, "w " * (1 + i * 7919 % 200), f"s{i % 12}") for i in range(600)]  # 50 documents each
+    plan = mixing.mixing_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    totals = plan.groupBy("source", "target").sum("taken").collect()
+    assert len(totals) == 12 and all(r["sum(taken)"] == pytest.approx(r.target, rel=0.05) for r in totals)
+
+
 def test_mix_of_texts_without_words(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", None), (None, " \n", "a")], "doc_id long, text string, source string")
     assert {(r.size, r.target, r.taken) for r in mixing.mixing_plan(docs).collect()} == {(0, 0.0, 0)}

@@ -92,6 +92,13 @@ def test_quality_of_documents(spark, data_root):
     assert np.mean([r.kept for r in got if r.quality == 0]) < 0.05
 
 
+def test_quality_with_clashing_columns(spark, small):
+    docs, labels = queries.documents(spark, small), queries.labels(spark, small)
+    more = docs.selectExpr("*", "'clash' as label", "1 as `a.b`", "'x' as x", "2 as score")
+    got, want = (quality_model.judge(d, quality_model.fit(d, labels)).select("doc_id", "score", "kept").collect() for d in (more, docs))
+    assert sorted(got) == sorted(want)
+
+
 def test_quality_of_odd_rows(spark, small):
     docs = spark.createDataFrame(ODD, SCHEMA)
     model = quality_model.fit(queries.documents(spark, small), queries.labels(spark, small))

@@ -8,7 +8,7 @@ from lakeload.llm.common import documents
 
 def test_stages_keep_the_columns_and_run_in_order(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
-    docs = documents(spark, data_dir)
+    docs = documents(spark, data_dir).selectExpr("*", "'clash' as label", "1 as `a.b`", "2 as rate")
     columns, counts = docs.columns, [docs.count()]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, data_dir)

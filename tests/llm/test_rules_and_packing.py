@@ -8,6 +8,7 @@ from array import array
 from collections import Counter, defaultdict
 from math import comb
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -101,6 +102,14 @@ def test_packing_keeps_every_id_once(spark, tokenizer_file):
     assert packing.pack(packing.pieces(docs.limit(0), tokenizer_file)).count() == 0
 
 
+def test_little_padding_is_left():
+    rng = np.random.default_rng(4)
+    lengths = [2048] * 500 + np.minimum(2048, rng.lognormal(5.5, 1.2, 6000).astype(int) + 1).tolist()
+    bins, offsets = packing.first_fit_decreasing(lengths, 2048)
+    assert max(o + n for o, n in zip(offsets, lengths)) <= 2048
+    assert sum(lengths) > 0.99 * 2048 * (max(bins) + 1)
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     rng = random.Random(4)
     for n in (1, 2, 3, 50, 700):
