@@ -18,7 +18,7 @@ from lakeload.llm.common import documents, stored
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     model = quality_model.fit(docs, queries.labels(spark, data_dir))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), *quality_model.COLUMNS)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *quality_model.COLUMNS)
     return quality_model.judge(rows, model).filter("kept").select("row.*")
 
 
