@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.functions.decode import company
-from lakeload.plans import audits, reports, staging, trip_timing
+from lakeload.plans import audits, reports, staging, trends, trip_timing
 from lakeload.plans.tables import trip_rows
 
 TABLES = ("fhv_trips", "fhv_trips_legacy", "taxi_zones", "source_files", "transfer_log", "target_files")
@@ -48,6 +48,8 @@ CASES = [
     (staging.staging_size_reconcile, staging.STAGING_SIZE_RECONCILE_SQL),
     (trip_timing.pickup_waits_by_zone, trip_timing.PICKUP_WAITS_BY_ZONE_SQL),
     (trip_timing.peak_trips_in_progress, trip_timing.PEAK_TRIPS_IN_PROGRESS_SQL),
+    (trends.daily_trips_vs_usual, trends.DAILY_TRIPS_VS_USUAL_SQL),
+    (trends.value_drift_by_file, trends.VALUE_DRIFT_BY_FILE_SQL),
 ]
 
 
