@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,11 +16,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     This is ``spark.checkpoint.dir``. A session without that setting gets a
     folder beside its warehouse tables, the other place that the driver and
-    all executors share; machine-local temporary folders are never used.
+    all executors share. If that is a local folder and executors run on other
+    machines, the setting is needed, and this raises an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         d = fs.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
+        if fs.qualify(spark, d).startswith("file:") and not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
         spark.sparkContext.setCheckpointDir(d)
     return d
 
