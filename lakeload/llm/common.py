@@ -17,13 +17,16 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(fs.join(data_dir, "documents.parquet"))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, made: list[str] | None = None) -> DataFrame:
     """Write ``df`` to the shared work folder and read it from there.
 
     Cuts the lineage in a place that outlives any executor, lets Spark plan
     the next joins with the table's true size, and computes costly columns once.
+    The folder is added to ``made``, for callers that delete it when they are done.
     """
     path = work_folder(df.sparkSession, label)
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
