@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.common import WORD, stored
 from lakeload.llm.components import connected_components
-from lakeload.session import work_folder
+from lakeload.session import scoped_conf, work_folder
 from lakeload.sources import fs
 
 SHINGLE = 8
 #: At similarity 0.8, eight bands of four values miss one pair in seventy.
 BANDS, ROWS = 8, 4
+#: Every step is written before the next one, so its shuffle files can go when it ends.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _last(line: Column) -> Column:
@@ -109,11 +111,13 @@ def close_pairs(lines: DataFrame, similarity: float) -> DataFrame:
     to meet there.
     """
     made, marks = [], ["marks"] if "marks" in lines.columns else []
-    shingles = stored(lines.select("id", "group", *marks, F.explode(_shingles(F.col("line").cast("binary"))).alias("h")), "line-shingles", made)
+    shingles = stored(lines.select("id", "group", F.explode(_shingles(F.col("line").cast("binary"))).alias("h")), "line-shingles", made)
     common = (shingles.groupBy("h").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
               .filter("low < high").select("h", "n"))
-    ordered = (shingles.join(common, "h", "left").groupBy("id", "group", *marks)
+    ordered = (shingles.join(common, "h", "left").groupBy("id", "group")
                .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "h"))).alias("order")))
+    if marks:
+        ordered = ordered.join(lines.select("id", "marks"), "id")
     size = F.col("size")
     # The small number is for rounding.
     longest = F.floor((size - F.col("pos")) * ((1 + similarity) / similarity) + 1e-6) - size
@@ -180,17 +184,18 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     empty texts have no lines. Rows that repeat an id count as one document: a
     line that stays does so in each of them. Empty in, empty out.
     """
+    spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "distinct-lines")
     lines = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.posexplode_outer(F.split(text_col, "\n")).alias("pos", "line"))
     with_word = F.col("line").rlike(WORD)
-    places = stored(lines.select("doc_id", "pos", F.when(with_word, F.unhex(F.md5("line"))).alias("digest")), "line-places")
-    spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "distinct-lines")
-    compared, name = distinct_lines(lines.filter(with_word & (F.octet_length("line") >= SHINGLE)).select("line"), folder)
-    groups = connected_components(similar_lines(compared, similarity)).withColumnRenamed("node", "digest")
-    spark.sql(f"DROP TABLE {name}")
-    fs.delete(spark, folder)
-    grouped = stored(places.join(groups, "digest", "left").select("doc_id", "pos", F.coalesce("component", "digest").alias("group")), "grouped-lines")
-    first = stored(grouped.filter("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"))
-                   .filter("n > 1").select("group", "first"), "first-lines")
+    with scoped_conf(spark, FREE_SHUFFLES):
+        places = stored(lines.select("doc_id", "pos", F.when(with_word, F.unhex(F.md5("line"))).alias("digest")), "line-places")
+        compared, name = distinct_lines(lines.filter(with_word & (F.octet_length("line") >= SHINGLE)).select("line"), folder)
+        groups = connected_components(similar_lines(compared, similarity)).withColumnRenamed("node", "digest")
+        spark.sql(f"DROP TABLE {name}")
+        fs.delete(spark, folder)
+        grouped = stored(places.join(groups, "digest", "left").select("doc_id", "pos", F.coalesce("component", "digest").alias("group")), "grouped-lines")
+        first = stored(grouped.filter("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"))
+                       .filter("n > 1").select("group", "first"), "first-lines")
     drop = F.col("first").isNotNull() & ~F.struct("doc_id", "pos").eqNullSafe(F.col("first"))
     return (grouped.join(first, "group", "left").groupBy("doc_id")
             .agg(F.count("group").alias("n_lines"), F.sort_array(F.collect_set(F.when(drop, F.col("pos")))).alias("dropped")))
