@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.common import WORD, stored
 from lakeload.llm.components import connected_components
-from lakeload.session import scoped_conf, work_folder
+from lakeload.session import work_folder
 from lakeload.sources import fs
 
 SHINGLE = 8
 #: At similarity 0.8, eight bands of four values miss one pair in seventy.
 BANDS, ROWS = 8, 4
-#: Every step is written before the next one, so its shuffle files can go when it ends.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _last(line: Column) -> Column:
@@ -114,16 +112,16 @@ def close_pairs(lines: DataFrame, similarity: float) -> DataFrame:
     shingles = stored(lines.select("id", "group", F.explode(_shingles(F.col("line").cast("binary"))).alias("h")), "line-shingles", made)
     common = (shingles.groupBy("h").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
               .filter("low < high").select("h", "n"))
-    ordered = (shingles.join(common, "h", "left").groupBy("id", "group")
-               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "h"))).alias("order")))
-    if marks:
-        ordered = ordered.join(lines.select("id", "marks"), "id")
+    ordered = (shingles.select("id", "h").join(common, "h", "left").groupBy("id")
+               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "h"))).alias("order"))
+               .join(lines.select("id", "group", *marks), "id"))
     size = F.col("size")
     # The small number is for rounding.
     longest = F.floor((size - F.col("pos")) * ((1 + similarity) / similarity) + 1e-6) - size
     places = stored(ordered.select("id", "group", *marks, F.size("order").alias("size"), F.posexplode("order").alias("pos", "at"))
                     .filter("at.n > 0").select("id", "group", *marks, "size", "at.h", longest.alias("longest"))
-                    .filter(F.col("longest") >= similarity * size - 1e-6), "line-places-in-order", made)
+                    .filter(F.col("longest") >= similarity * size - 1e-6), "line-places-in-order")
+    fs.delete_many(lines.sparkSession, made)
 
     def step(n: Column) -> Column:
         """Lengths in steps of a twentieth, for an equality join."""
@@ -136,10 +134,8 @@ def close_pairs(lines: DataFrame, similarity: float) -> DataFrame:
     if marks:
         differ = F.col("marks").bitwiseXOR(F.col("marks_b"))
         meet &= reduce(or_, (differ.bitwiseAND(F.lit(_signed(255 << 8 * b)).cast("long")) == 0 for b in range(BANDS)))
-    found = stored(longer.join(shorter, ["h", "step"]).filter(meet)
-                   .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct(), "close-line-pairs")
-    fs.delete_many(lines.sparkSession, made)
-    return found
+    return stored(longer.join(shorter, ["h", "step"]).filter(meet)
+                  .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct(), "close-line-pairs")
 
 
 def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -169,9 +165,9 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     apart = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     unsettled = grouped.join(apart, "key", "left_semi").select("id", "group").distinct()
     marks = reduce(lambda x, y: x.bitwiseOR(y), (F.shiftleft(F.col("keys")[b].bitwiseAND(F.lit(255)), 8 * b) for b in range(BANDS)))
-    marked = stored(unsettled.join(signed.select("id", marks.alias("marks")), "id"), "unsettled-lines", made)
-    more = close_pairs(marked.join(lines, "id"), similarity)
+    marked = stored(unsettled.join(signed.select("id", marks.alias("marks")), "id"), "unsettled-lines")
     fs.delete_many(lines.sparkSession, made)
+    more = close_pairs(marked.join(lines, "id"), similarity)
     return links.union(_links(more, lines, similarity)).select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b"))
 
 
@@ -187,15 +183,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "distinct-lines")
     lines = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.posexplode_outer(F.split(text_col, "\n")).alias("pos", "line"))
     with_word = F.col("line").rlike(WORD)
-    with scoped_conf(spark, FREE_SHUFFLES):
-        places = stored(lines.select("doc_id", "pos", F.when(with_word, F.unhex(F.md5("line"))).alias("digest")), "line-places")
-        compared, name = distinct_lines(lines.filter(with_word & (F.octet_length("line") >= SHINGLE)).select("line"), folder)
-        groups = connected_components(similar_lines(compared, similarity)).withColumnRenamed("node", "digest")
-        spark.sql(f"DROP TABLE {name}")
-        fs.delete(spark, folder)
-        grouped = stored(places.join(groups, "digest", "left").select("doc_id", "pos", F.coalesce("component", "digest").alias("group")), "grouped-lines")
-        first = stored(grouped.filter("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"))
-                       .filter("n > 1").select("group", "first"), "first-lines")
+    places = stored(lines.select("doc_id", "pos", F.when(with_word, F.unhex(F.md5("line"))).alias("digest")), "line-places")
+    compared, name = distinct_lines(lines.filter(with_word & (F.octet_length("line") >= SHINGLE)).select("line"), folder)
+    groups = connected_components(similar_lines(compared, similarity)).withColumnRenamed("node", "digest")
+    spark.sql(f"DROP TABLE {name}")
+    fs.delete(spark, folder)
+    grouped = stored(places.join(groups, "digest", "left").select("doc_id", "pos", F.coalesce("component", "digest").alias("group")), "grouped-lines")
+    first = stored(grouped.filter("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"))
+                   .filter("n > 1").select("group", "first"), "first-lines")
     drop = F.col("first").isNotNull() & ~F.struct("doc_id", "pos").eqNullSafe(F.col("first"))
     return (grouped.join(first, "group", "left").groupBy("doc_id")
             .agg(F.count("group").alias("n_lines"), F.sort_array(F.collect_set(F.when(drop, F.col("pos")))).alias("dropped")))
