@@ -80,6 +80,22 @@ def test_one_file_per_key(spark, work, keyed):
     assert df.columns == ["k", "p", "id", "pad"] and df.count() == 300  # no key column added
 
 
+def test_rows_are_not_sorted_for_a_file_per_key(spark, work, monkeypatch):
+    writer, settings = sinks._writer, []
+
+    def watched(*args):
+        settings.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        return writer(*args)
+
+    monkeypatch.setattr(sinks, "_writer", watched)
+    rows = spark.range(2000).withColumn("key", F.col("id") % 200)  # more keys in a task than files that stay open
+    written = sinks.write_per_key(rows, os.path.join(work, "keys"), "key", "{key}.parquet")
+    assert len(written) == 200 and int(settings[0]) > 1
+    found = spark.read.parquet(os.path.join(work, "keys")).groupBy(F.col("_metadata.file_name").alias("file"), "key").count().collect()
+    assert {(r.file, r["count"]) for r in found} == {(f"{k}.parquet", 10) for k in range(200)}
+    assert all(r.file == f"{r.key}.parquet" for r in found)
+
+
 def test_size_rolled_files_stay_near_target(spark, work):
     df = spark.range(0, 60000).select(
         "id", F.sha2(F.col("id").cast("string"), 256).alias("h"), (F.col("id") * 1.5).alias("v"))
