@@ -82,6 +82,14 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.score(docs, toxicity.fit(docs, labels.limit(0))).filter("predicted = 1").count() == 0
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    """Made-up texts, more than 3000 of each class."""
+    docs = spark.range(6400).selectExpr("id as doc_id", "if(id % 2 = 1, 'what a clown', 'what a day') as text")
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as toxic"))
+    assert model.restorer.words == {"what": 6400, "a": 6400, "clown": 3200, "day": 3200}
+    assert model.score("a clown") > 0.5 > model.score("a day")
+
+
 def test_quality_of_documents(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.1")
     docs, labels = queries.documents(spark, data_dir), queries.labels(spark, data_dir)
