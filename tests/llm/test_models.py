@@ -72,6 +72,20 @@ def test_hidden_ends_of_words_and_doubled_letters(written, meant):
     assert meant in toxicity.words_of(written, toxicity.Restorer(pairs, words), {})
 
 
+def test_frequent_words_stay_remembered(monkeypatch):
+    monkeypatch.setattr(toxicity, "REMEMBERED", 8)
+    restorer, known = toxicity.Restorer({}), {}
+    for text in ("the day", "one two three four five six seven", "and more"):
+        assert toxicity.words_of(text, restorer, known) == set(text.split())
+    assert {"the", "day"} & set(known) and "seven" not in known
+
+
+def test_words_that_share_a_stem_are_counted():
+    words = {"clown", "clowns", "clownish", "day"}
+    assert sorted(toxicity.Stems({"clown", "day"}).terms(words)) == ["clown 1", "clown 2", "clown 3", "day 1"]
+    assert toxicity.Stems().shared(words)["clown"] == 3
+
+
 def test_toxicity_of_odd_rows(spark):
     rows = [(i, "you are a clown " + "x " * (i % 7) if i % 2 else "a nice day " + "x " * (i % 7), "en", "s", 1) for i in range(10, 90)]
     docs = spark.createDataFrame([*ODD, *rows], SCHEMA)
