@@ -18,13 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.session import scoped_conf
 from lakeload.sources import fs
 
 #: Of the target size: the most a file may have, the least all but one file of a group may have, and the most that is planned for a file.
 LARGEST, SMALLEST, PLANNED = 1.25, 0.5, 1.12
 PASSES = 8
+#: Small files share a task up to this many bytes, as a task of its own costs more than such a file.
+TASK_BYTES = 16 << 20
 #: The column by which ``write`` partitions new files.
 NEW_FILE = "lakeload_new_file"
+_TASK = "lakeload_task"
 
 
 class SizedFile(NamedTuple):
@@ -75,10 +79,13 @@ def fit_sizes(spark: SparkSession, files: list[SizedFile], target_bytes: int, sc
 
     ``schema`` has the columns within the files. New files go to folders that begin
     with ``staging``, each written by ``write(rows, folder)``, partitioned by
-    ``NEW_FILE``; no file is removed.
+    ``NEW_FILE``; no file is removed. One task writes a whole file, or several small ones.
     ``whole_groups`` writes all files of a group again if one is a misfit. Merged
     files often take less room than their parts, which may need another pass.
     """
+    parallelism = spark.sparkContext.defaultParallelism
+    # Otherwise every small file is listed by a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * parallelism)}
     for step in range(PASSES):
         again = misfits(files, target_bytes)
         if whole_groups:
@@ -90,19 +97,24 @@ def fit_sizes(spark: SparkSession, files: list[SizedFile], target_bytes: int, sc
             total = sum(f.size for f in again[group])
             count, before = math.ceil(total / (PLANNED * target_bytes)), 0
             for f in sorted(again[group], key=lambda f: f.path):
-                plan.append((f.path, number, before / total * count, f.size / f.rows / total * count, count))
+                plan.append((f.path, number, before / total * count, f.size / f.rows / total * count, count, new))
                 before += f.size
             new += count
         # One row for each file to write again; a row's place among all bytes of its group says which new file it goes to.
-        cuts = spark.createDataFrame(plan, "path string, number int, start double, step double, count int")
-        rows = spark.read.schema(schema).parquet(*(p[0] for p in plan))
+        cuts = spark.createDataFrame(plan, "path string, number int, start double, step double, count int, first int")
+        with scoped_conf(spark, listing):
+            rows = spark.read.schema(schema).parquet(*(p[0] for p in plan))
         rows = rows.select(F.struct(*(F.col(f"`{c}`") for c in schema.names)).alias("row"), F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
-                           F.col("_metadata.row_index").alias("at")).join(cuts, "path")
+                           F.col("_metadata.row_index").alias("at")).join(F.broadcast(cuts), "path")
         part = F.least(F.floor(F.col("start") + F.col("at") * F.col("step")), F.col("count") - 1)
         folder = f"{staging}-{step}"
-        write(rows.select("row.*", F.concat_ws("-", "number", part).alias(NEW_FILE)).repartition(new, NEW_FILE), folder)
+        tasks = min(new, max(2 * parallelism, math.ceil(sum(f.size for some in again.values() for f in some) / TASK_BYTES)))
+        task = F.floor((F.col("first") + part) * (tasks / new)).cast("int")
+        dealt = rows.select("row.*", F.concat_ws("-", "number", part).alias(NEW_FILE), task.alias(_TASK)).repartitionById(tasks, _TASK).drop(_TASK)
+        write(dealt, folder)
         gone = {p[0] for p in plan}
-        written = sized_files(spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder))
+        with scoped_conf(spark, listing):
+            written = sized_files(spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder))
         files = [f for f in files if f.path not in gone] + [
             f._replace(group=groups[int(fs.base_name(fs.parent(f.path)).split("=")[1].split("-")[0])]) for f in written]
     return files

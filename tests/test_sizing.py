@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lakeload.operators import sinks
+from lakeload.operators import sinks, sizing
 from lakeload.plans import layout
 from lakeload.sources import catalog
 
@@ -84,3 +84,20 @@ def test_readers_see_all_rows_while_partitions_are_compacted(spark, work, monkey
     assert all(map(_fit, sizes.values()))
     again = layout.compact_partitions(spark, "watched", TARGET)
     assert again.filter("replaced is not null").count() == 0
+
+
+def test_small_new_files_share_tasks(spark, work):
+    source, tasks = os.path.join(work, "source"), []
+    rows = _rows(spark, 0, 12_000, 128)
+    sinks.write(rows.repartition(3), source)
+
+    def write(again, folder):
+        tasks.append(again.rdd.getNumPartitions())
+        again.write.partitionBy(sizing.NEW_FILE).parquet(folder)
+
+    files = sizing.sized_files(spark.read.parquet(source))
+    fitted = sizing.fit_sizes(spark, files, 16 * 1024, rows.schema, os.path.join(work, "new"), write)
+    assert len(fitted) > 60 and sum(f.rows for f in fitted) == 12_000
+    assert max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+    back = spark.read.schema(rows.schema).parquet(*(f.path for f in fitted))
+    assert back.exceptAll(rows).count() == 0
