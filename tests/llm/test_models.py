@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.llm import language_id, linear, quality_model, queries, toxicity
+from lakeload.session import scoped_conf
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 #: Made-up rows: NULL in every column, no letters, repeated, very long.
@@ -138,3 +139,16 @@ def test_logistic_regression_reaches_the_optimum():
     error = linear.sigmoid(x @ w + b) - y
     assert np.abs(x.T @ error).max() / 500 < 1e-4 and abs(error.mean()) < 1e-4
     assert np.count_nonzero(linear.fit_logistic(x, y, l1=0.05)[0]) == 2
+
+
+def test_texts_without_label_are_dropped_before_the_shuffle(spark, capsys):
+    """Made-up texts, of which one in fifty has a label; an id may repeat."""
+    docs = spark.range(2000).selectExpr("id % 1990 as doc_id", "concat('Text ', id) as text")
+    labelled = spark.range(0, 2000, 50).selectExpr("id as doc_id", "cast(id % 100 = 0 as int) as label")
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **toxicity.FILTER_FIRST}):
+        found = toxicity.labelled_texts(docs, labelled)
+        found.explain()
+        rows = sorted((r.doc_id, r.text, r.label) for r in found.collect())
+    before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")[1]
+    assert "might_contain" in before_shuffle
+    assert rows == sorted((i % 1990, f"text {i}", int(i % 1990 % 100 == 0)) for i in range(2000) if i % 1990 % 50 == 0)
